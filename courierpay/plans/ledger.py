@@ -77,13 +77,18 @@ def counted_orders(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
     return delivered_orders(wh, since, with_time).join(known, "courier_id", "left_semi")
 
 
-def courier_months(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF) -> DataFrame:
+def courier_months(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
+                   only: DataFrame | None = None) -> DataFrame:
     """Exact per courier-month sums: orders, totals, rating sum, tips and pay at every tier.
 
     Columns: courier_id (surrogate), settlement_year, settlement_month, n, total,
     s, tips, share, pay. ``pay`` is the exact pay sum at the month's tier.
+    ``only`` restricts the work to some (courier_id, settlement_year,
+    settlement_month) keys before aggregating.
     """
     facts = delivered_orders(wh, since)
+    if only is not None:
+        facts = facts.join(only, ["courier_id", "settlement_year", "settlement_month"], "left_semi")
     sums = [F.sum(pay_at(F.col("order_total"), pct)).alias(f"pay{pct}") for pct, _ in TIERS]
     agg = (facts.groupBy("courier_id", "settlement_year", "settlement_month")
            .agg(F.count(F.lit(1)).alias("n"),
@@ -118,8 +123,9 @@ def ledger_rows(months: DataFrame) -> DataFrame:
     )
 
 
-def compute_ledger(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF) -> DataFrame:
-    return ledger_rows(courier_months(wh, since))
+def compute_ledger(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
+                   only: DataFrame | None = None) -> DataFrame:
+    return ledger_rows(courier_months(wh, since, only))
 
 
 def courier_ledger(spark: SparkSession, source: str) -> DataFrame:
