@@ -17,7 +17,7 @@ import datetime as dt
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierpay.functions import payload as pl
@@ -110,7 +110,23 @@ def delivery_load(wh: Warehouse, retry_keys: DataFrame | None = None,
         rows = newer.unionByName(again)
     else:
         rows = typed_deliveries(selected)
-    rows = rows.where(F.col("order_key").isNotNull() | ~F.array_contains("problems", "unreadable"))
+    winners, pending = resolve_winners(wh, rows)
+    good, rejected = validate_winners(winners)
+    target = wh.table("dm_deliveries")
+    table = upsert(target, good, ["order_id"], ["delivery_id", "courier_id", "rate", "tip_sum"])
+    new_settings = _only(advanced_marks(settings, stg.limit(0).select("update_ts"),
+                                        stg.select("update_ts")), settings, WF_DELIVERY_LOAD)
+    return LoadOutcome(table, rejected, pending, new_settings)
+
+
+def resolve_winners(wh: Warehouse, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Resolve typed staging rows to surrogates and pick one winner per order id.
+
+    Returns (winners, pending). Winners carry their staging version
+    (update_ts, staging_id) and the rules they break; pending rows are those
+    whose courier or order is not in the warehouse yet.
+    """
+    rows = rows.where(~F.array_contains("problems", "unreadable"))
     couriers = wh.table("dm_couriers", "id", "courier_id").select(
         F.col("id").alias("courier_sk"), F.col("courier_id").alias("courier_key"))
     orders = wh.table("dm_orders", "id", "order_key").withColumnRenamed("id", "order_id")
@@ -125,22 +141,26 @@ def delivery_load(wh: Warehouse, retry_keys: DataFrame | None = None,
                .dropDuplicates(["id"]))
     ok = resolved.where(~missing_courier & ~missing_order)
     winners = (ok.groupBy("order_id")
-               .agg(F.max_by(F.struct("id", "delivery_id", "courier_sk", "rate", "tip_sum",
-                                      "problems"), version_order()).alias("w"))
-               .select("order_id", F.col("w.id").alias("staging_id"), "w.delivery_id",
-                       F.col("w.courier_sk").alias("courier_id"), "w.rate", "w.tip_sum",
-                       "w.problems"))
-    broken = F.array_intersect(F.col("problems"), F.array(*[F.lit(r) for r in DELIVERY_RULES]))
-    good = winners.where(F.size(broken) == 0).select(
+               .agg(F.max_by(F.struct("id", "update_ts", "delivery_id", "courier_sk", "rate",
+                                      "tip_sum", "problems"), version_order()).alias("w"))
+               .select("order_id", F.col("w.id").alias("staging_id"), "w.update_ts",
+                       "w.delivery_id", F.col("w.courier_sk").alias("courier_id"), "w.rate",
+                       "w.tip_sum", "w.problems"))
+    return winners, pending
+
+
+def broken_rules() -> Column:
+    return F.array_intersect(F.col("problems"), F.array(*[F.lit(r) for r in DELIVERY_RULES]))
+
+
+def validate_winners(winners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split winners into loadable rows and rejected rows (one per broken rule)."""
+    good = winners.where(F.size(broken_rules()) == 0).select(
         "order_id", "delivery_id", "courier_id", "rate", "tip_sum")
-    rejected = (winners.where(F.size(broken) > 0)
+    rejected = (winners.where(F.size(broken_rules()) > 0)
                 .select(F.col("staging_id").alias("id"), "order_id",
-                        F.explode(broken).alias("rule")))
-    target = wh.table("dm_deliveries")
-    table = upsert(target, good, ["order_id"], ["delivery_id", "courier_id", "rate", "tip_sum"])
-    new_settings = _only(advanced_marks(settings, stg.limit(0).select("update_ts"),
-                                        stg.select("update_ts")), settings, WF_DELIVERY_LOAD)
-    return LoadOutcome(table, rejected, pending, new_settings)
+                        F.explode(broken_rules()).alias("rule")))
+    return good, rejected
 
 
 def load_couriers(spark: SparkSession, source: str) -> DataFrame:
