@@ -24,7 +24,7 @@ import unicodedata
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
@@ -119,7 +119,9 @@ def literal_fields(text: Column, fields: Sequence[str]) -> Column:
             rows.append(row)
         return pd.DataFrame(rows, columns=columns)
 
-    return read(text)
+    # Marked non-deterministic so the optimizer never copies the call into
+    # every field reference: each payload is parsed once per plan.
+    return read.asNondeterministic()(text)
 
 
 def _json_value(kind: str, value: str | None, original) -> str:
@@ -196,6 +198,20 @@ def name_key(names: pd.Series) -> pd.Series:
     return names.map(fold_name)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a Python stage every core when its input arrives in fewer partitions.
+
+    A small table stored as one Parquet row group scans as one task; the
+    payload readers would then run on one core. Inputs already split into at
+    least as many partitions as the cluster has cores are left as they are,
+    so large tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def field(parsed: Column, name: str) -> Column:
     return parsed[name]
 

@@ -39,7 +39,7 @@ def version_order() -> Column:
 def parsed_couriers(stg: DataFrame) -> DataFrame:
     """Courier staging rows with courier_key and courier_name read from the payload."""
     p = pl.literal_fields(F.col("object_value"), COURIER_FIELDS)
-    return (stg.select("id", "update_ts", p.alias("p"))
+    return (pl.spread(stg).select("id", "update_ts", p.alias("p"))
             .select("id", "update_ts", F.col("p.readable").alias("readable"),
                     F.col("p._id").alias("courier_key"),
                     F.col("p.name").alias("courier_name")))
@@ -48,7 +48,7 @@ def parsed_couriers(stg: DataFrame) -> DataFrame:
 def delivery_payloads(stg: DataFrame) -> DataFrame:
     """Delivery staging rows with the payload struct ``p`` (texts and kinds per field)."""
     p = pl.literal_fields(F.col("object_value"), DELIVERY_FIELDS)
-    return stg.select("id", "update_ts", p.alias("p"))
+    return pl.spread(stg).select("id", "update_ts", p.alias("p"))
 
 
 def typed_deliveries(stg: DataFrame) -> DataFrame:
@@ -97,7 +97,7 @@ def staging_to_json(spark: SparkSession, source: str) -> DataFrame:
     """Every staged payload as canonical JSON (sorted keys, compact, digits as written)."""
     wh = Warehouse.at(spark, source)
     def one(table: str, label: str) -> DataFrame:
-        return wh.table(table, "id", "object_value").select(
+        return pl.spread(wh.table(table, "id", "object_value")).select(
             F.lit(label).alias("source"), "id",
             pl.canonical_json(F.col("object_value")).alias("payload_json"))
     return one("stg_couriers", "couriers").unionByName(one("stg_deliveries", "deliveries"))

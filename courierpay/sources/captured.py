@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courierpay.functions.payload import feed_records
+from courierpay.functions.payload import feed_records, spread
 
 PAGE_KEY = ["source_shard", "endpoint", "request_offset"]
 
 
 def success_pages(pages: DataFrame) -> DataFrame:
     """200 responses with their records in staging text form (fails on a non-array body)."""
-    return (pages.where(F.col("http_status") == 200)
+    return (spread(pages.where(F.col("http_status") == 200))
             .select("page_id", *PAGE_KEY, "fetched_at", "body",
                     feed_records(F.col("body")).alias("records")))
 
