@@ -11,7 +11,18 @@ from importlib import resources
 
 
 def statement(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The statement in ``<name>.sql``; ``{{other}}`` includes another statement as a subquery."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        inner = statement(text[start + 2:end].strip())
+        text = text[:start] + "(" + _strip_comments(inner) + ")" + text[end + 2:]
+    return text
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
 def available() -> list[str]:
