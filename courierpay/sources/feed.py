@@ -1,0 +1,125 @@
+"""A parallel reader for the live paged HTTP feed, as a Python data source.
+
+The feed serves ``GET <url><endpoint>?offset=N`` pages of JSON records and an
+empty array past the end; it publishes no total. The reader finds each
+shard's end on the driver with a few probes (doubling the offset until a page
+is empty, then bisecting), splits ``[0, end)`` into offset ranges, and fetches
+the ranges on the executors: each task starts at its range's offset, advances
+by the rows each page returns and drops records past its range. Records come
+out in the staging text form with their feed position.
+
+Use::
+
+    spark.dataSource.register(PagedFeedSource)
+    spark.read.format("paged_feed").option("url", base).option("endpoint", "/couriers").load()
+
+Options: ``url``, ``endpoint``, ``shards`` (comma-separated shard ids, default
+``0``), ``pages_per_task`` (default 20), ``from`` and ``sort_field`` (passed to
+the server), ``timeout`` seconds (default 30), ``retries`` (default 5) and
+``header.<name>`` for request headers. Subclasses may override :meth:`fetch`.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import urllib.error
+import urllib.parse
+import urllib.request
+from dataclasses import dataclass
+
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from courierpay.functions.payload import staging_texts
+
+SCHEMA = "source_shard int, endpoint string, position bigint, object_value string"
+RETRY_STATUSES = {429, 500, 502, 503, 504}
+
+
+@dataclass
+class OffsetRange(InputPartition):
+    shard: str
+    start: int
+    end: int
+
+
+class PagedFeedSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "paged_feed"
+
+    def schema(self) -> str:
+        return SCHEMA
+
+    def reader(self, schema) -> "PagedFeedReader":
+        return PagedFeedReader(self)
+
+    # -- one page -------------------------------------------------------
+    def fetch(self, shard: str, offset: int) -> list[str]:
+        """One page as staging texts; fails on a bad status or a non-array body."""
+        opts = self.options
+        query = {"offset": offset}
+        if opts.get("shards"):
+            query["shard"] = shard
+        for key in ("from", "sort_field", "limit"):
+            if opts.get(key):
+                query[key] = opts[key]
+        url = f"{opts['url'].rstrip('/')}{opts['endpoint']}?{urllib.parse.urlencode(query)}"
+        headers = {k[len("header."):]: v for k, v in opts.items() if k.startswith("header.")}
+        retries = int(opts.get("retries", 5))
+        for attempt in range(retries + 1):
+            try:
+                with urllib.request.urlopen(urllib.request.Request(url, headers=headers),
+                                            timeout=float(opts.get("timeout", 30))) as resp:
+                    return staging_texts(resp.read().decode("utf-8"))
+            except urllib.error.HTTPError as exc:
+                if exc.code not in RETRY_STATUSES or attempt == retries:
+                    raise
+            time.sleep(min(2 ** attempt, 30))
+        raise RuntimeError("unreachable")
+
+
+class PagedFeedReader(DataSourceReader):
+    def __init__(self, source: PagedFeedSource):
+        self.source = source
+        self.endpoint = source.options["endpoint"]
+        self.shards = [s.strip() for s in source.options.get("shards", "0").split(",") if s.strip()]
+        self.pages_per_task = int(source.options.get("pages_per_task", 20))
+
+    def _end(self, shard: str) -> tuple[int, int]:
+        """(records in the shard, page size seen), with O(log n) probes."""
+        first = len(self.source.fetch(shard, 0))
+        if first == 0:
+            return 0, 1
+        lo, hi = 0, first  # a page at lo has records; probe hi
+        while self.source.fetch(shard, hi):
+            lo, hi = hi, hi * 2
+        while hi - lo > 1:  # smallest offset whose page is empty
+            mid = (lo + hi) // 2
+            if self.source.fetch(shard, mid):
+                lo = mid
+            else:
+                hi = mid
+        return hi, first
+
+    def partitions(self) -> list[OffsetRange]:
+        ranges = []
+        for shard in self.shards:
+            end, page = self._end(shard)
+            step = max(1, page * self.pages_per_task)
+            ranges.extend(OffsetRange(shard, start, min(start + step, end))
+                          for start in range(0, end, step))
+        return ranges
+
+    def read(self, partition: OffsetRange | None):
+        if partition is None:  # a feed with no records plans no ranges
+            return
+        offset = partition.start
+        while offset < partition.end:
+            page = self.source.fetch(partition.shard, offset)
+            if not page:
+                break
+            for i, text in enumerate(page):
+                if offset + i < partition.end:
+                    yield (int(partition.shard), self.endpoint, offset + i, text)
+            offset += len(page)

@@ -1,0 +1,43 @@
+"""The parallel feed reader returns every record once, whatever the feed size or page shape."""
+
+import json
+import sys
+
+import pytest
+from pyspark import cloudpickle
+
+from courierpay.sources.feed import PagedFeedSource
+
+# Test doubles travel to the Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SIZES = {"/n0": 0, "/n1": 1, "/n50": 50, "/n51": 51, "/n1234": 1234}
+
+
+class FakeFeed(PagedFeedSource):
+    """Serves made-up courier records from memory, 50 per page, one short page mid-feed."""
+
+    @classmethod
+    def name(cls):
+        return "fake_feed"
+
+    def fetch(self, shard, offset):
+        n = SIZES[self.options["endpoint"]]
+        size = 7 if 100 <= offset < 150 else 50
+        records = [{"_id": f"s{shard}-{i}", "name": f"Courier {i}"}
+                   for i in range(offset, min(offset + size, n))]
+        from courierpay.functions.payload import staging_texts
+        return staging_texts(json.dumps(records))
+
+
+@pytest.mark.parametrize("endpoint", sorted(SIZES))
+def test_every_record_once(spark, endpoint):
+    spark.dataSource.register(FakeFeed)
+    df = (spark.read.format("fake_feed").option("endpoint", endpoint).option("shards", "0,1")
+          .option("pages_per_task", "3").load())
+    rows = df.collect()
+    n = SIZES[endpoint]
+    assert len(rows) == 2 * n
+    assert {(r.source_shard, r.position) for r in rows} == {(s, i) for s in (0, 1) for i in range(n)}
+    assert all(r.object_value == repr({"_id": f"s{r.source_shard}-{r.position}",
+                                       "name": f"Courier {r.position}"}) for r in rows)
