@@ -224,13 +224,14 @@ def approx_order_total_quantiles(spark: SparkSession, source: str,
 
 
 def approx_daily_active_couriers(spark: SparkSession, source: str,
-                                 rsd: float = 0.004) -> DataFrame:
+                                 lg_k: int = 16) -> DataFrame:
     """Deliveries and an estimate of distinct active couriers per calendar date.
 
-    HyperLogLog++ at 0.4% relative standard deviation keeps every day within
-    2% with overwhelming probability and falls back to near-exact linear
-    counting for small days; the sketch merges map-side, so a courier with a
-    third of all deliveries costs nothing extra.
+    A HyperLogLog sketch with 2^16 buckets has a relative standard error of
+    about 0.4%, so every day stays within 2% with overwhelming probability.
+    The sketch starts as a short exact list and grows with the day's real
+    cardinality, and it merges map-side, so a courier with a third of all
+    deliveries costs nothing extra.
     """
     wh = Warehouse.at(spark, source)
     deliveries = wh.table("dm_deliveries", "order_id", "courier_id")
@@ -239,4 +240,5 @@ def approx_daily_active_couriers(spark: SparkSession, source: str,
     days = deliveries.join(orders, "order_id").join(cal, "timestamp_id")
     return (days.groupBy(F.to_date("ts").alias("order_date"))
             .agg(F.count(F.lit(1)).alias("deliveries"),
-                 F.approx_count_distinct("courier_id", rsd).alias("active_couriers")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("courier_id", lg_k))
+                 .cast("long").alias("active_couriers")))
