@@ -18,7 +18,7 @@ from courierpay.llm.rows import documents, stored
 
 CAPACITY = 2048
 SHARD_PIECES = 50_000
-WORD = re.compile(r"([^\W\d_]+)([^\w\s']*)")
+WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")  # letters, then ASCII marks but apostrophes
 
 
 class ChunkIds(dict):
