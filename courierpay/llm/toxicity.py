@@ -79,13 +79,14 @@ def _odds(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def telling_buckets(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray, least: float = 4.0) -> np.ndarray:
+def telling_buckets(documents: list[np.ndarray], labels: np.ndarray, least: float = 4.0) -> np.ndarray:
     """Buckets whose share of documents differs between the labels by ``least`` standard errors.
 
     The many neutral words of a long text would otherwise add up to a verdict.
     """
-    toxic = np.bincount(terms, labels[rows], BUCKETS)
-    clean = np.bincount(terms, 1 - labels[rows], BUCKETS)
+    toxic, clean = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    for terms, label in zip(documents, labels):
+        (toxic if label else clean)[terms] += 1
     n1, n0 = labels.sum(), (1 - labels).sum()
     share = (toxic + clean + 1) / (n1 + n0 + 2)
     errors = np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0))
@@ -100,14 +101,13 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, factors: int = 4, epoch
     """
     rng = np.random.default_rng(seed)
     mean = float(np.clip(np.mean(labels), 1e-6, 1 - 1e-6)) if len(labels) else 1e-6
-    terms, rows = _flat(documents)
-    buckets = telling_buckets(terms, rows, labels) if len(set(labels)) == 2 else np.empty(0, np.int64)
+    buckets = telling_buckets(documents, labels) if len(set(labels)) == 2 else np.empty(0, np.int64)
     model = FactorizationMachine(np.log(mean / (1 - mean)), buckets, np.zeros(len(buckets)),
                                  rng.normal(0, 0.01, (len(buckets), factors)))
     if not len(buckets):
         return model
-    known = np.isin(terms, buckets)
-    documents = np.split(np.searchsorted(buckets, terms[known]), np.cumsum(np.bincount(rows[known], minlength=len(documents)))[:-1])
+    telling = np.isin(np.arange(BUCKETS), buckets)
+    documents = [np.searchsorted(buckets, terms[telling[terms]]) for terms in documents]
     past_w, past_v, past_b = np.full(len(buckets), 1e-4), np.full((len(buckets), factors), 1e-4), 1e-4
     for _ in range(epochs):
         order = rng.permutation(len(documents))
