@@ -227,11 +227,16 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     wanted = distinct.groupBy("at.key").agg(F.collect_list(F.struct("gram", "whole", "times", "at.start", "at.count")).alias("wanted"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["gram", "whole", "times", "bytes"]
         for batch in batches:
+            rows = []
             for text, wanted in zip(batch["text"], batch["wanted"]):
                 data = text.encode()
-                yield pd.DataFrame([(w["gram"], w["whole"], w["times"], data[w["start"]:w["start"] + w["count"] + LENGTH - 1])
-                                    for w in wanted], columns=["gram", "whole", "times", "bytes"])
+                rows += [(w["gram"], w["whole"], w["times"], data[w["start"]:w["start"] + w["count"] + LENGTH - 1]) for w in wanted]
+                if len(rows) > SHARD:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+            yield pd.DataFrame(rows, columns=columns)
 
     pieces = stored(texts.dropDuplicates(["key"]).join(wanted, "key").select("text", "wanted")
                     .mapInPandas(cut, "gram long, whole long, times long, bytes binary"), "stretch-texts")
