@@ -19,6 +19,7 @@ grouping, merges) stays in Spark.
 from __future__ import annotations
 
 import ast
+import datetime as dt
 import json
 import unicodedata
 from collections.abc import Sequence
@@ -198,20 +199,6 @@ def name_key(names: pd.Series) -> pd.Series:
     return names.map(fold_name)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a Python stage every core when its input arrives in fewer partitions.
-
-    A small table stored as one Parquet row group scans as one task; the
-    payload readers would then run on one core. Inputs already split into at
-    least as many partitions as the cluster has cores are left as they are,
-    so large tables pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def field(parsed: Column, name: str) -> Column:
     return parsed[name]
 
@@ -220,22 +207,30 @@ def kind(parsed: Column, name: str) -> Column:
     return parsed[name + "__kind"]
 
 
+def wall_time(value: dt.datetime) -> Column:
+    """A wall-clock time as a literal that no session or machine zone shifts."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def as_timestamp(text: Column) -> Column:
     """Payload time text 'YYYY-MM-DD HH:MM:SS[.ffffff]' as a timestamp_ntz (NULL if malformed)."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]")).cast("timestamp_ntz")
+    written = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$")
+    return F.when(written, text.try_cast("timestamp_ntz"))
+
+
+def exact_number(parsed: Column, name: str) -> Column:
+    """A number with all its written decimals; NULL for other kinds and from 10^10 on."""
+    return F.when(kind(parsed, name).isin(INT, FLOAT), field(parsed, name).try_cast("decimal(38,28)"))
 
 
 def whole_number(parsed: Column, name: str) -> Column:
     """An int or a float with no fraction, as a long; NULL otherwise (strings included)."""
-    k = kind(parsed, name)
-    v = field(parsed, name).try_cast("decimal(38,10)")
-    return F.when(k.isin(INT, FLOAT) & (v == F.floor(v)), v.try_cast("long"))
+    v = exact_number(parsed, name)
+    return F.when(v == F.floor(v), v.try_cast("long"))
 
 
 def cents(parsed: Column, name: str) -> Column:
-    """A number rounded half away from zero to cents, NULL unless below 10^12 in size."""
-    k = kind(parsed, name)
-    v = field(parsed, name).try_cast("decimal(38,10)")
-    rounded = v.try_cast("decimal(16,2)")
-    return F.when(k.isin(INT, FLOAT) & (F.abs(rounded) < F.lit(10 ** 12)),
+    """A number rounded once, half away from zero, to cents; NULL unless below 10^12 in size."""
+    rounded = field(parsed, name).try_cast("decimal(38,2)")
+    return F.when(kind(parsed, name).isin(INT, FLOAT) & (F.abs(rounded) < F.lit(10 ** 12)),
                   rounded.try_cast("decimal(14,2)"))

@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 4096
 
 
 def assign_ids(rows: DataFrame, order_by: Sequence[str | Column], existing_ids: DataFrame,

@@ -32,11 +32,14 @@ def run_cycle(spark: SparkSession, source: str, root: str,
               load_ts: dt.datetime = DEFAULT_LOAD_TS, stop_before_state: bool = False) -> dict:
     """Run one cycle against the store at ``root`` (seeded from the tables at ``source``).
 
-    Returns the paths written, including the reports of pending and rejected rows.
+    A cycle that is committed already changes nothing. Returns the paths of the
+    current tables, including the reports of pending and rejected rows.
     """
     store = TableStore(spark, root)
     wh = store.current(Warehouse.at(spark, source))
     run = load_ts.strftime("%Y%m%dT%H%M%S%f")
+    if store.has(run):
+        return store.committed()
     written: dict[str, str] = {}
 
     def put(name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:

@@ -121,7 +121,7 @@ def feed_staging_diff(spark: SparkSession, source: str) -> DataFrame:
                    .withColumn("status", F.lit("changed")))
         gone = staged_keys.join(fed_keys, "key", "left_anti")
         if endpoint == "/deliveries":
-            gone = gone.where(F.col("order_ts") >= F.lit(REPORTING_CUTOFF))
+            gone = gone.where(F.col("order_ts") >= pl.wall_time(REPORTING_CUTOFF))
         vanished = gone.select("key").withColumn("status", F.lit("vanished"))
         out.append(new_key.unionByName(changed).unionByName(vanished)
                    .select(F.lit(endpoint).alias("endpoint"), "key", "status"))
@@ -136,7 +136,7 @@ def extract_into(stg: DataFrame, pages: DataFrame, endpoint: str,
              .agg(F.min(F.struct("source_shard", "position")).alias("first"))
              .select("object_value", F.col("first.source_shard").alias("shard"),
                      F.col("first.position").alias("position"),
-                     F.lit(load_ts).cast("timestamp_ntz").alias("update_ts")))
+                     pl.wall_time(load_ts).alias("update_ts")))
     merged = upsert(stg, texts, ["object_value"], ["update_ts"],
                     order_by=["shard", "position", "object_value"])
     return merged, records

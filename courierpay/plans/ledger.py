@@ -29,6 +29,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courierpay.functions.payload import wall_time
 from courierpay.functions.settlement import (FEE_SHARE, REWARD_SHARE, TIERS, money,
                                              mean_rating_1dp, pay_at, pay_by_share, tier_share)
 from courierpay.sources.warehouse import Warehouse
@@ -53,7 +54,7 @@ def delivered_orders(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF
     """
     cal = wh.table("dm_timestamps", "id", "ts", "year", "month")
     if since is not None:
-        cal = cal.where(F.col("ts") >= F.lit(since))
+        cal = cal.where(F.col("ts") >= wall_time(since))
     cal = cal.select(F.col("id").alias("timestamp_id"),
                      F.col("year").alias("settlement_year"),
                      F.col("month").alias("settlement_month"),

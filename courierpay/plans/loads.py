@@ -52,7 +52,7 @@ def read_mark(settings: DataFrame, workflow_key: str) -> dt.datetime:
 
 
 def _since(stg: DataFrame, mark: dt.datetime) -> DataFrame:
-    return stg.where(F.col("update_ts") > F.lit(mark))
+    return stg.where(F.col("update_ts") > pl.wall_time(mark))
 
 
 def courier_load(wh: Warehouse) -> LoadOutcome:
@@ -112,6 +112,9 @@ def delivery_load(wh: Warehouse, retry_keys: DataFrame | None = None,
         rows = typed_deliveries(selected)
     winners, pending = resolve_winners(wh, rows)
     good, rejected = validate_winners(winners)
+    unreadable = rows.where(F.array_contains("problems", "unreadable")).select(
+        "id", F.lit(None).cast("long").alias("order_id"), F.lit("unreadable").alias("rule"))
+    rejected = rejected.unionByName(unreadable)
     target = wh.table("dm_deliveries")
     table = upsert(target, good, ["order_id"], ["delivery_id", "courier_id", "rate", "tip_sum"])
     new_settings = _only(advanced_marks(settings, stg.limit(0).select("update_ts"),

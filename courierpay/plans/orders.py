@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courierpay.functions.payload import wall_time
 from courierpay.functions.settlement import round_ratio
 from courierpay.plans.ledger import CLOSED, REPORTING_CUTOFF
 from courierpay.sources.warehouse import Warehouse
@@ -14,7 +15,7 @@ SUM = "decimal(24,2)"
 
 def _closed_in_period(wh: Warehouse, with_key: bool = False) -> DataFrame:
     cal = (wh.table("dm_timestamps", "id", "ts", "year", "month")
-           .where(F.col("ts") >= F.lit(REPORTING_CUTOFF))
+           .where(F.col("ts") >= wall_time(REPORTING_CUTOFF))
            .withColumnRenamed("id", "timestamp_id"))
     orders = (wh.table("dm_orders", "id", "order_key", "timestamp_id", "order_status")
               .where(F.col("order_status") == CLOSED)

@@ -39,7 +39,7 @@ def version_order() -> Column:
 def parsed_couriers(stg: DataFrame) -> DataFrame:
     """Courier staging rows with courier_key and courier_name read from the payload."""
     p = pl.literal_fields(F.col("object_value"), COURIER_FIELDS)
-    return (pl.spread(stg).select("id", "update_ts", p.alias("p"))
+    return (stg.select("id", "update_ts", p.alias("p"))
             .select("id", "update_ts", F.col("p.readable").alias("readable"),
                     F.col("p._id").alias("courier_key"),
                     F.col("p.name").alias("courier_name")))
@@ -48,7 +48,7 @@ def parsed_couriers(stg: DataFrame) -> DataFrame:
 def delivery_payloads(stg: DataFrame) -> DataFrame:
     """Delivery staging rows with the payload struct ``p`` (texts and kinds per field)."""
     p = pl.literal_fields(F.col("object_value"), DELIVERY_FIELDS)
-    return pl.spread(stg).select("id", "update_ts", p.alias("p"))
+    return stg.select("id", "update_ts", p.alias("p"))
 
 
 def typed_deliveries(stg: DataFrame) -> DataFrame:
@@ -58,19 +58,19 @@ def typed_deliveries(stg: DataFrame) -> DataFrame:
     rate_kind = pl.kind(p, "rate")
     tip_kind = pl.kind(p, "tip_sum")
     numeric = [pl.INT, pl.FLOAT]
-    rate_value = p["rate"].try_cast("decimal(38,10)")
+    rate_value = pl.exact_number(p, "rate")
     rate = pl.whole_number(p, "rate")
-    tip_value = p["tip_sum"].try_cast("decimal(38,10)")
-    tip_cents = tip_value.try_cast("decimal(16,2)")
+    tip_size = F.abs(p["tip_sum"].try_cast("decimal(38,2)"))
     readable = p["readable"]
     problems = F.when(~readable, F.array(F.lit("unreadable"))).otherwise(F.array_compact(F.array(
         F.when(rate_kind.isNull() | (rate_kind == pl.NONE), F.lit("rate_missing")),
         F.when(~rate_kind.isin(*numeric) & (rate_kind != pl.NONE) | (
             rate_kind.isin(*numeric) & (rate_value != F.floor(rate_value))), F.lit("rate_not_whole")),
-        F.when(rate.isNotNull() & ~rate.between(1, 5), F.lit("rate_out_of_range")),
+        F.when(rate_kind.isin(*numeric) & rate_value.isNull() | ~rate.between(1, 5),
+               F.lit("rate_out_of_range")),
         F.when(tip_kind.isNull() | ~tip_kind.isin(*numeric), F.lit("tip_missing")),
-        F.when(tip_kind.isin(*numeric) & (tip_value < 0), F.lit("tip_negative")),
-        F.when(tip_kind.isin(*numeric) & ~(F.abs(tip_cents) < F.lit(10 ** 12)),
+        F.when(tip_kind.isin(*numeric) & p["tip_sum"].startswith("-") & (p["tip_sum"].try_cast("double") < 0), F.lit("tip_negative")),
+        F.when(tip_kind.isin(*numeric) & ~F.coalesce(tip_size < F.lit(10 ** 12), F.lit(False)),
                F.lit("tip_too_large")),
     )))
     return rows.select(
@@ -97,7 +97,7 @@ def staging_to_json(spark: SparkSession, source: str) -> DataFrame:
     """Every staged payload as canonical JSON (sorted keys, compact, digits as written)."""
     wh = Warehouse.at(spark, source)
     def one(table: str, label: str) -> DataFrame:
-        return pl.spread(wh.table(table, "id", "object_value")).select(
+        return wh.table(table, "id", "object_value").select(
             F.lit(label).alias("source"), "id",
             pl.canonical_json(F.col("object_value")).alias("payload_json"))
     return one("stg_couriers", "couriers").unionByName(one("stg_deliveries", "deliveries"))
@@ -118,7 +118,7 @@ def courier_name_versions(spark: SparkSession, source: str) -> DataFrame:
 def couriers_as_of(spark: SparkSession, source: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Courier names as the stored stamps show them at ``as_of``."""
     stg = Warehouse.at(spark, source).table("stg_couriers") \
-        .where(F.col("update_ts") <= F.lit(as_of))
+        .where(F.col("update_ts") <= pl.wall_time(as_of))
     rows = parsed_couriers(stg).where(F.col("courier_key").isNotNull())
     latest = rows.groupBy("courier_key").agg(
         F.max_by("courier_name", version_order()).alias("courier_name"))

@@ -1,15 +1,16 @@
 """A versioned table store for the warehouse's job outputs.
 
 Plain Parquet has no transactions, so each run writes its tables to folders
-of its own (``<root>/<table>/run=<run>``) and then writes one commit record
-naming those folders and the new load state. Readers take the newest commit.
-A run that stops before its commit leaves folders nobody points at; running
-it again with the same run name overwrites them, so a restart replaces
-partial writes instead of adding to them.
+of its own and then writes one commit record naming those folders and the new
+load state. Readers take the newest commit. Every attempt writes to new
+folders, so running a finished run again never touches the tables it reads; a
+run that stops before its commit leaves folders nobody points at.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,22 +46,31 @@ class TableStore:
 
     def write(self, run: str, table: str, df: DataFrame,
               partition_by: list[str] | None = None) -> str:
-        path = f"{self.root}/{table}/run={run}"
-        writer = df.write.mode("overwrite")
+        path = f"{self.root}/{table}/run={run}-{uuid.uuid4().hex[:8]}"
+        writer = df.write
         if partition_by:
             df = df.repartition(*partition_by)
-            writer = df.write.mode("overwrite").partitionBy(*partition_by)
+            writer = df.write.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
     def commit(self, run: str, paths: dict[str, str]) -> None:
-        """Record ``paths`` as the current tables; written after all data of the run."""
+        """Record ``paths`` as the current tables; written after all data of the run.
+
+        Fails if another run took the same sequence number meanwhile.
+        """
         previous = self.committed()
         previous.update(paths)
         seq = self._next_seq()
         rows = [(run, seq, t, p) for t, p in sorted(previous.items())]
         (self.spark.createDataFrame(rows, "run string, seq long, table string, path string")
-         .coalesce(1).write.mode("overwrite").parquet(f"{self._commits_path()}/seq={seq}"))
+         .coalesce(1).write.parquet(f"{self._commits_path()}/seq={seq}"))
+
+    def has(self, run: str) -> bool:
+        """Whether ``run`` is committed."""
+        return bool(self.committed()) and not (
+            self.spark.read.schema("run string, seq long, table string, path string")
+            .parquet(self._commits_path()).where(F.col("run") == run).isEmpty())
 
     def _next_seq(self) -> int:
         try:

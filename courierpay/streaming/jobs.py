@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from courierpay.functions.payload import wall_time
 from courierpay.operators.merge import upsert
 from courierpay.plans.extract import DEFAULT_LOAD_TS, ENDPOINTS
 from courierpay.plans.ledger import compute_ledger
@@ -53,7 +54,7 @@ def feed_to_staging(spark: SparkSession, pages_path: str, base: Warehouse, root:
                      .agg(F.min(F.struct("source_shard", "position")).alias("first"))
                      .select("object_value", F.col("first.source_shard").alias("shard"),
                              F.col("first.position").alias("position"),
-                             F.lit(load_ts).cast("timestamp_ntz").alias("update_ts")))
+                             wall_time(load_ts).alias("update_ts")))
             merged = upsert(wh.table(table), texts, ["object_value"], ["update_ts"],
                             order_by=["shard", "position", "object_value"])
             written[table] = store.write(run, table, merged)
@@ -101,7 +102,7 @@ def deliveries_to_detail(spark: SparkSession, stg_path: str, base: Warehouse, ro
     reader = spark.readStream.schema(schema("stg_deliveries"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    rows = reader.parquet(stg_path).where(F.col("update_ts") > F.lit(mark))
+    rows = reader.parquet(stg_path).where(F.col("update_ts") > wall_time(mark))
     store = TableStore(spark, root)
     original = base.table("dm_deliveries")
 
