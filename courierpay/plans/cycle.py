@@ -13,14 +13,15 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from courierpay.plans.extract import DEFAULT_LOAD_TS, extract_into, offset_state
+from courierpay.plans.extract import DEFAULT_LOAD_TS, extract
 from courierpay.plans.ledger import compute_ledger
-from courierpay.plans.ledger_merge import check_amounts, merge_ledger
-from courierpay.plans.loads import courier_load, delivery_load
-from courierpay.schemas import WF_COURIER_EXTRACT, WF_DELIVERY_EXTRACT
+from courierpay.plans.ledger_merge import LEDGER_ORDER, store_merged
+from courierpay.plans.loads import INITIAL_MARK, courier_load, delivery_load
+from courierpay.schemas import LEDGER_MEASURES, WF_COURIER_LOAD, WF_DELIVERY_LOAD, schema
 from courierpay.session import scratch_dir
-from courierpay.sources.store import TableStore
+from courierpay.sources.store import Run, TableStore
 from courierpay.sources.warehouse import Warehouse
 
 
@@ -29,72 +30,32 @@ class CycleStopped(RuntimeError):
 
 
 def run_cycle(spark: SparkSession, source: str, root: str,
-              load_ts: dt.datetime = DEFAULT_LOAD_TS, stop_before_state: bool = False) -> dict:
+              load_ts: dt.datetime = DEFAULT_LOAD_TS, stop_before_state: bool = False) -> DataFrame:
     """Run one cycle against the store at ``root`` (seeded from the tables at ``source``).
 
-    A cycle that is committed already changes nothing. Returns the paths of the
-    current tables, including the reports of pending and rejected rows.
+    A cycle that is committed already changes nothing. Returns the stored
+    ledger; the store also keeps the reports of pending and rejected rows.
     """
     store = TableStore(spark, root)
-    wh = store.current(Warehouse.at(spark, source))
-    run = load_ts.strftime("%Y%m%dT%H%M%S%f")
-    if store.has(run):
-        return store.committed()
-    written: dict[str, str] = {}
-
-    def put(name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        written[name] = store.write(run, name, df, partition_by)
-        return written[name]
-
-    settings = wh.table("srv_wf_settings")
-    pages = wh.table("feed_pages")
-    stg_c, rec_c = extract_into(wh.table("stg_couriers"), pages, "/couriers", load_ts)
-    stg_d, rec_d = extract_into(wh.table("stg_deliveries"), pages, "/deliveries", load_ts)
-    settings = offset_state(offset_state(settings, rec_c, WF_COURIER_EXTRACT), rec_d,
-                            WF_DELIVERY_EXTRACT)
-    put("stg_couriers", stg_c)
-    put("stg_deliveries", stg_d)
-    put("_state_after_extract", settings)
-    wh = wh.replace(stg_couriers=written["stg_couriers"], stg_deliveries=written["stg_deliveries"],
-                    srv_wf_settings=written["_state_after_extract"])
-
-    couriers = courier_load(wh)
-    put("dm_couriers", couriers.table)
-    put("rejected_couriers", couriers.rejected)
-    put("_state_after_couriers", couriers.settings)
-    wh = wh.replace(dm_couriers=written["dm_couriers"],
-                    srv_wf_settings=written["_state_after_couriers"])
-
-    deliveries = delivery_load(wh)
-    put("dm_deliveries", deliveries.table)
-    put("pending_deliveries", deliveries.pending)
-    put("rejected_deliveries", deliveries.rejected)
-    put("_state_after_deliveries", deliveries.settings)
-    wh = wh.replace(dm_deliveries=written["dm_deliveries"])
-
-    fresh = compute_ledger(wh)
-    check_amounts(fresh)
-    put("dm_courier_ledger", merge_ledger(wh.table("dm_courier_ledger"), fresh),
-        ["settlement_year", "settlement_month"])
-
-    if stop_before_state:
-        raise CycleStopped(f"cycle {run} stopped before storing its state")
-    written["srv_wf_settings"] = written["_state_after_deliveries"]
-    store.commit(run, {k: v for k, v in written.items() if not k.startswith("_")})
-    return written
-
-
-def _ledger(spark: SparkSession, path: str) -> DataFrame:
-    from courierpay.plans.ledger_merge import LEDGER_ORDER
-    return spark.read.parquet(path).select(*LEDGER_ORDER)
+    base = Warehouse.at(spark, source)
+    name = load_ts.strftime("%Y%m%dT%H%M%S%f")
+    if not store.has(name):
+        run = Run(store, name, base)
+        extract(run, "/couriers", load_ts)
+        extract(run, "/deliveries", load_ts)
+        courier_load(run)
+        delivery_load(run)
+        store_merged(run, compute_ledger(run.tables))
+        if stop_before_state:
+            raise CycleStopped(f"cycle {name} stopped before storing its state")
+        run.commit()
+    return store.current(base).table("dm_courier_ledger", *LEDGER_ORDER)
 
 
 def refresh_cycle(spark: SparkSession, source: str, load_ts: dt.datetime = DEFAULT_LOAD_TS,
                   root: str | None = None) -> DataFrame:
     """The stored ledger after one full cycle from the captured feed pages."""
-    root = root or scratch_dir(spark, "refresh_cycle")
-    written = run_cycle(spark, source, root, load_ts)
-    return _ledger(spark, written["dm_courier_ledger"])
+    return run_cycle(spark, source, root or scratch_dir(spark, "refresh_cycle"), load_ts)
 
 
 def refresh_cycle_restart(spark: SparkSession, source: str,
@@ -106,5 +67,23 @@ def refresh_cycle_restart(spark: SparkSession, source: str,
         run_cycle(spark, source, root, load_ts, stop_before_state=True)
     except CycleStopped:
         pass
-    written = run_cycle(spark, source, root, load_ts)
-    return _ledger(spark, written["dm_courier_ledger"])
+    return run_cycle(spark, source, root, load_ts)
+
+
+def rebuild_from_staging(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """The ledger of a warehouse rebuilt from the whole staging history, with the feed's courier keys.
+
+    Couriers, deliveries and ledger start empty, so nothing the warehouse held
+    before has an effect.
+    """
+    empty = {t: spark.createDataFrame([], schema(t)) for t in ["dm_couriers", "dm_deliveries", "dm_courier_ledger"]}
+    mark = f'{{"last_update_ts": "{INITIAL_MARK}"}}'
+    marks = spark.createDataFrame([(key, mark, "dds") for key in [WF_COURIER_LOAD, WF_DELIVERY_LOAD]], schema("srv_wf_settings"))
+    base = Warehouse.at(spark, source).replace(**empty, srv_wf_settings=marks)
+    run = Run(TableStore(spark, root or scratch_dir(spark, "rebuild_from_staging")), "rebuild", base)
+    couriers = courier_load(run).select(F.col("id").cast("string").alias("courier_id"), F.col("courier_id").alias("courier_key"))
+    delivery_load(run)
+    ledger = store_merged(run, compute_ledger(run.tables))
+    run.commit()
+    return ledger.join(couriers, "courier_id").select(
+        "courier_key", "courier_name", "settlement_year", "settlement_month", *LEDGER_MEASURES)

@@ -20,6 +20,7 @@ from courierpay.plans.ledger import REPORTING_CUTOFF
 from courierpay.plans.staging import version_order
 from courierpay.schemas import WF_COURIER_EXTRACT, WF_DELIVERY_EXTRACT
 from courierpay.sources.captured import latest_pages, records_of, snapshot, success_pages
+from courierpay.sources.store import Run, start_run
 from courierpay.sources.warehouse import Warehouse
 
 # Time stamped on the staging rows of a load, unless given.
@@ -128,18 +129,23 @@ def feed_staging_diff(spark: SparkSession, source: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def extract_into(stg: DataFrame, pages: DataFrame, endpoint: str,
-                 load_ts: dt.datetime = DEFAULT_LOAD_TS) -> tuple[DataFrame, DataFrame]:
-    """Merge one endpoint's snapshot into its staging table; return it and the records read."""
-    records = snapshot(pages, endpoint)
+def stage_records(stg: DataFrame, records: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """The staging table after merging feed records into it, all stamped with one load time."""
     texts = (records.groupBy("object_value")
              .agg(F.min(F.struct("source_shard", "position")).alias("first"))
              .select("object_value", F.col("first.source_shard").alias("shard"),
                      F.col("first.position").alias("position"),
                      pl.wall_time(load_ts).alias("update_ts")))
-    merged = upsert(stg, texts, ["object_value"], ["update_ts"],
-                    order_by=["shard", "position", "object_value"])
-    return merged, records
+    return upsert(stg, texts, ["object_value"], ["update_ts"], order_by=["shard", "position", "object_value"])
+
+
+def extract(run: Run, endpoint: str, load_ts: dt.datetime) -> DataFrame:
+    """Merge one endpoint's snapshot into its staging table; store it and then the feed offset."""
+    table, _, workflow_key = ENDPOINTS[endpoint]
+    records = run.put("_records", snapshot(run.tables.table("feed_pages"), endpoint))
+    staged = run.put(table, stage_records(run.tables.table(table), records, load_ts))
+    run.put("srv_wf_settings", offset_state(run.tables.table("srv_wf_settings"), records, workflow_key))
+    return staged
 
 
 def offset_state(settings: DataFrame, records: DataFrame, workflow_key: str) -> DataFrame:
@@ -152,16 +158,19 @@ def offset_state(settings: DataFrame, records: DataFrame, workflow_key: str) ->
                     "layer"))
 
 
-def extract_couriers(spark: SparkSession, source: str,
-                     load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Courier staging after replaying the latest /couriers snapshot."""
-    wh = Warehouse.at(spark, source)
-    return extract_into(wh.table("stg_couriers"), wh.table("feed_pages"), "/couriers", load_ts)[0]
+def extract_couriers(spark: SparkSession, source: str, load_ts: dt.datetime = DEFAULT_LOAD_TS,
+                     root: str | None = None) -> DataFrame:
+    """Replay the latest /couriers snapshot into courier staging; returns it as stored."""
+    run = start_run(spark, source, "extract_couriers", root)
+    staged = extract(run, "/couriers", load_ts)
+    run.commit()
+    return staged
 
 
-def extract_deliveries(spark: SparkSession, source: str,
-                       load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
-    """Delivery staging after replaying the latest /deliveries snapshot."""
-    wh = Warehouse.at(spark, source)
-    return extract_into(wh.table("stg_deliveries"), wh.table("feed_pages"), "/deliveries",
-                        load_ts)[0]
+def extract_deliveries(spark: SparkSession, source: str, load_ts: dt.datetime = DEFAULT_LOAD_TS,
+                       root: str | None = None) -> DataFrame:
+    """Replay the latest /deliveries snapshot into delivery staging; returns it as stored."""
+    run = start_run(spark, source, "extract_deliveries", root)
+    staged = extract(run, "/deliveries", load_ts)
+    run.commit()
+    return staged

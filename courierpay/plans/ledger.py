@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierpay.functions.payload import wall_time
@@ -44,13 +44,14 @@ LEDGER_COLUMNS = ["courier_id", "courier_name", "settlement_year", "settlement_m
 
 
 def delivered_orders(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
-                     with_time: bool = False) -> DataFrame:
+                     with_time: bool = False, only: DataFrame | Column | None = None) -> DataFrame:
     """Closed orders in the period with their total and delivery, one row per order and delivery.
 
     Columns: order_id, courier_id (surrogate), settlement_year, settlement_month,
-    order_total (exact sum of the order's lines), rate, tip_sum, and ts when
-    ``with_time``. The courier is not yet checked against the dimension; see
-    :func:`counted_orders`.
+    order_total (exact sum of the order's lines), delivery_id, rate, tip_sum, and
+    ts when ``with_time``. The courier is not yet checked against the dimension;
+    see :func:`counted_orders`. ``only`` (a condition, or a table of keys) picks
+    orders before any sales line is totalled.
     """
     cal = wh.table("dm_timestamps", "id", "ts", "year", "month")
     if since is not None:
@@ -62,13 +63,15 @@ def delivered_orders(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF
     orders = (wh.table("dm_orders", "id", "timestamp_id", "order_status")
               .where(F.col("order_status") == CLOSED)
               .select(F.col("id").alias("order_id"), "timestamp_id"))
-    totals = (wh.table("fct_product_sales", "order_id", "total_sum")
-              .groupBy("order_id").agg(F.sum("total_sum").alias("order_total")))
-    deliveries = wh.table("dm_deliveries", "order_id", "courier_id", "rate", "tip_sum")
-    return (orders.join(cal, "timestamp_id")
-            .join(totals, "order_id")
-            .join(deliveries, "order_id")
-            .drop("timestamp_id"))
+    sales = wh.table("fct_product_sales", "order_id", "total_sum")
+    orders = orders.join(cal, "timestamp_id").drop("timestamp_id")
+    deliveries = wh.table("dm_deliveries", "order_id", "courier_id", "delivery_id", "rate", "tip_sum")
+    if only is not None:
+        orders = orders.join(deliveries, "order_id")
+        orders = orders.where(only) if isinstance(only, Column) else orders.join(only, only.columns, "left_semi")
+        sales = sales.join(orders.select("order_id"), "order_id", "left_semi")
+    totals = sales.groupBy("order_id").agg(F.sum("total_sum").alias("order_total"))
+    return orders.join(totals, "order_id") if only is not None else orders.join(totals, "order_id").join(deliveries, "order_id")
 
 
 def counted_orders(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
@@ -79,17 +82,14 @@ def counted_orders(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
 
 
 def courier_months(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
-                   only: DataFrame | None = None) -> DataFrame:
+                   only: DataFrame | Column | None = None) -> DataFrame:
     """Exact per courier-month sums: orders, totals, rating sum, tips and pay at every tier.
 
     Columns: courier_id (surrogate), settlement_year, settlement_month, n, total,
     s, tips, share, pay. ``pay`` is the exact pay sum at the month's tier.
-    ``only`` restricts the work to some (courier_id, settlement_year,
-    settlement_month) keys before aggregating.
+    ``only`` restricts the work to some keys; see :func:`delivered_orders`.
     """
-    facts = delivered_orders(wh, since)
-    if only is not None:
-        facts = facts.join(only, ["courier_id", "settlement_year", "settlement_month"], "left_semi")
+    facts = delivered_orders(wh, since, only=only)
     sums = [F.sum(pay_at(F.col("order_total"), pct)).alias(f"pay{pct}") for pct, _ in TIERS]
     agg = (facts.groupBy("courier_id", "settlement_year", "settlement_month")
            .agg(F.count(F.lit(1)).alias("n"),
@@ -107,8 +107,8 @@ def courier_months(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
                     "n", "total", "s", "tips", share.alias("share"), pay.alias("pay")))
 
 
-def ledger_rows(months: DataFrame) -> DataFrame:
-    """Round the exact courier-month sums once into the ledger's columns."""
+def ledger_rows(months: DataFrame, *more: str) -> DataFrame:
+    """Round the exact courier-month sums once into the ledger's columns; ``more`` are passed on."""
     return months.select(
         F.col("courier_id").cast("string").alias("courier_id"),
         "courier_name",
@@ -121,11 +121,12 @@ def ledger_rows(months: DataFrame) -> DataFrame:
         money(F.col("pay")).alias("courier_order_sum"),
         money(F.col("tips")).alias("courier_tips_sum"),
         money((F.col("pay") + F.col("tips")) * F.lit(REWARD_SHARE)).alias("courier_reward_sum"),
+        *more,
     )
 
 
 def compute_ledger(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
-                   only: DataFrame | None = None) -> DataFrame:
+                   only: DataFrame | Column | None = None) -> DataFrame:
     return ledger_rows(courier_months(wh, since, only))
 
 
@@ -155,3 +156,16 @@ def order_pay(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF) -> Da
 def courier_order_pay(spark: SparkSession, source: str) -> DataFrame:
     """Order-level lines behind the ledger: total, rating, tip, month, tier share and exact pay."""
     return order_pay(Warehouse.at(spark, source))
+
+
+def courier_payout_statement(spark: SparkSession, source: str) -> DataFrame:
+    """Each paid order line beside the ledger totals of its courier-month, for a courier to check."""
+    wh = Warehouse.at(spark, source)
+    totals = ledger_rows(courier_months(wh), "share").drop("order_processing_fee")
+    lines = delivered_orders(wh, with_time=True).withColumn("courier_id", F.col("courier_id").cast("string"))
+    order_total = F.col("order_total").cast("decimal(18,2)").alias("order_total")
+    pay = pay_by_share(F.col("order_total"), F.col("share")).cast("decimal(20,4)").alias("pay")
+    return lines.join(totals, ["courier_id", "settlement_year", "settlement_month"]).select(
+        "courier_id", "courier_name", "settlement_year", "settlement_month", "order_id", "delivery_id",
+        F.col("ts").alias("ordered_at"), order_total, "rate", "tip_sum", "share", pay, "orders_count",
+        "orders_total_sum", "rate_avg", "courier_order_sum", "courier_tips_sum", "courier_reward_sum")

@@ -11,8 +11,6 @@ some months rewrites only those partitions.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from courierpay.operators.merge import upsert
 from courierpay.plans.ledger import compute_ledger
 from courierpay.plans.loads import delivery_load
 from courierpay.schemas import LEDGER_KEY, LEDGER_MEASURES
+from courierpay.sources.store import Run, start_run
 from courierpay.sources.warehouse import Warehouse
 
 LEDGER_ORDER = ["id", "courier_id", "courier_name", "settlement_year", "settlement_month",
@@ -53,42 +52,35 @@ def check_amounts(computed: DataFrame) -> None:
         raise NegativeAmountError(f"negative ledger amount in {bad[0].asDict()}")
 
 
-def write_ledger(ledger: DataFrame, path: str, months: DataFrame | None = None) -> None:
-    """Write the ledger by settlement year and month.
+def store_merged(run: Run, fresh: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Merge freshly computed rows into the run's ledger, unless an amount is negative.
 
-    With ``months`` given, only those (settlement_year, settlement_month)
-    partitions are rewritten (dynamic partition overwrite); the rest stay.
+    With ``months`` only those settlement months are written.
     """
-    out = ledger
-    if months is not None:
-        out = ledger.join(months.select("settlement_year", "settlement_month").distinct(),
-                          ["settlement_year", "settlement_month"], "left_semi")
-    (out.repartition("settlement_year", "settlement_month")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic" if months is not None else "static")
-     .partitionBy("settlement_year", "settlement_month")
-     .parquet(path))
-
-
-def update_courier_ledger(spark: SparkSession, source: str) -> DataFrame:
-    """The stored ledger after merging a fresh computation into it."""
-    wh = Warehouse.at(spark, source)
-    return merge_ledger(wh.table("dm_courier_ledger"), compute_ledger(wh))
+    fresh = run.put("_fresh_ledger", fresh)
+    check_amounts(fresh)
+    merged = merge_ledger(run.tables.table("dm_courier_ledger"), fresh)
+    stored = run.put("dm_courier_ledger", merged) if months is None else run.put_months("dm_courier_ledger", merged, months)
+    return stored.select(*LEDGER_ORDER)
 
 
-def recompute_month(wh: Warehouse, year: int, month: int) -> DataFrame:
-    """The whole ledger after recomputing and merging one settlement month only."""
-    stored = wh.table("dm_courier_ledger")
-    # The month filter reaches the calendar scan, so only that month's orders are read.
-    fresh = compute_ledger(wh).where((F.col("settlement_year") == year)
-                                    & (F.col("settlement_month") == month))
-    return merge_ledger(stored, fresh)
+def update_courier_ledger(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Merge a fresh computation into the stored ledger; returns the ledger as stored."""
+    run = start_run(spark, source, "update_courier_ledger", root)
+    ledger = store_merged(run, compute_ledger(run.tables))
+    run.commit()
+    return ledger
 
 
-def recompute_ledger_month(spark: SparkSession, source: str, year: int = 2025,
-                           month: int = 12) -> DataFrame:
-    """The ledger with one settlement month recomputed; every other month as stored."""
-    return recompute_month(Warehouse.at(spark, source), year, month)
+def recompute_ledger_month(spark: SparkSession, source: str, year: int = 2025, month: int = 12,
+                           root: str | None = None) -> DataFrame:
+    """Recompute one settlement month and write only that month; returns the whole ledger."""
+    run = start_run(spark, source, "recompute_ledger_month", root)
+    chosen = (F.col("settlement_year") == year) & (F.col("settlement_month") == month)
+    months = spark.range(1).select(F.lit(year).alias("settlement_year"), F.lit(month).alias("settlement_month"))
+    ledger = store_merged(run, compute_ledger(run.tables, only=chosen), months)
+    run.commit()
+    return ledger
 
 
 def ledger_diff(spark: SparkSession, source: str) -> DataFrame:
@@ -110,22 +102,25 @@ def ledger_diff(spark: SparkSession, source: str) -> DataFrame:
                                   F.lit(False)).alias("name_differs"))
 
 
+def ledger_restatements(spark: SparkSession, source: str) -> DataFrame:
+    """Ledger rows whose measures changed between two stored versions, with old and new values."""
+    wh = Warehouse.at(spark, source)
+    old = wh.table("dm_courier_ledger_prev").select("id", F.struct(*LEDGER_MEASURES).alias("old"))
+    new = wh.table("dm_courier_ledger").select(*LEDGER_ORDER[:5], F.struct(*LEDGER_MEASURES).alias("new"))
+    values = [F.col(f"{version}.{m}").alias(f"{version}_{m}") for m in LEDGER_MEASURES for version in ["old", "new"]]
+    return new.join(old, "id").where(~F.col("old").eqNullSafe(F.col("new"))).select(*LEDGER_ORDER[:5], *values)
+
+
 def touched_keys(wh: Warehouse, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Ledger keys (courier, settlement month) of deliveries whose courier, rating or tip changed.
+    """Ledger keys (courier, settlement month) of deliveries that came, went or changed courier, rating or tip.
 
     Both the old and the new courier of a changed delivery are touched. The
     month is that of the order's calendar row.
     """
-    o = old.select("order_id", F.col("courier_id").alias("old_courier"),
-                   F.col("rate").alias("old_rate"), F.col("tip_sum").alias("old_tip"),
-                   F.lit(True).alias("had"))
-    rows = new.join(o, "order_id", "left")
-    changed = rows.where(F.col("had").isNull()
-                         | ~F.col("courier_id").eqNullSafe(F.col("old_courier"))
-                         | ~F.col("rate").eqNullSafe(F.col("old_rate"))
-                         | ~F.col("tip_sum").eqNullSafe(F.col("old_tip")))
+    version = lambda deliveries, name: deliveries.select("order_id", F.struct("courier_id", "rate", "tip_sum").alias(name))
+    changed = version(old, "old").join(version(new, "new"), "order_id", "full").where(~F.col("old").eqNullSafe(F.col("new")))
     couriers = changed.select("order_id", F.explode(F.array_compact(
-        F.array("courier_id", "old_courier"))).alias("courier_id"))
+        F.array("old.courier_id", "new.courier_id"))).alias("courier_id"))
     orders = wh.table("dm_orders", "id", "timestamp_id").withColumnRenamed("id", "order_id")
     cal = wh.table("dm_timestamps", "id", "year", "month").select(
         F.col("id").alias("timestamp_id"), F.col("year").alias("settlement_year"),
@@ -134,17 +129,27 @@ def touched_keys(wh: Warehouse, old: DataFrame, new: DataFrame) -> DataFrame:
             .select("courier_id", "settlement_year", "settlement_month").distinct())
 
 
-def refresh_touched(wh: Warehouse, old_deliveries: DataFrame,
-                    new_deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The new ledger with only touched courier-months recomputed, and the touched keys."""
-    keys = touched_keys(wh, old_deliveries, new_deliveries)
-    current = wh.replace(dm_deliveries=new_deliveries)
-    fresh = compute_ledger(current, only=keys)
-    return merge_ledger(wh.table("dm_courier_ledger"), fresh), keys
-
+def refresh_touched(run: Run, before: DataFrame, given: DataFrame | None = None) -> DataFrame:
+    """Recompute the courier-months whose deliveries differ from ``before``; write only their months.
 
-def incremental_ledger_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """After a delivery load, the ledger with only changed courier-months recomputed."""
-    wh = Warehouse.at(spark, source)
-    loaded = delivery_load(wh).table
-    return refresh_touched(wh, wh.table("dm_deliveries"), loaded)[0]
+    A touched courier-month with no order left keeps its row, or gets back the
+    one it has in ``given``, the ledger as it was before a series of refreshes.
+    """
+    keys = run.put("_touched", touched_keys(run.tables, before, run.tables.table("dm_deliveries")))
+    fresh = run.put("_fresh_touched", compute_ledger(run.tables, only=keys))
+    if given is not None:
+        emptied = keys.withColumn("courier_id", F.col("courier_id").cast("string")).join(fresh, LEDGER_KEY, "left_anti")
+        ledger = run.tables.table("dm_courier_ledger")
+        run.put_months("dm_courier_ledger", ledger.join(emptied, LEDGER_KEY, "left_anti").select(*LEDGER_ORDER).unionByName(
+            given.join(emptied, LEDGER_KEY, "left_semi").select(*LEDGER_ORDER)), emptied)
+    return store_merged(run, fresh, keys)
+
+
+def incremental_ledger_refresh(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """Load deliveries, then recompute only the courier-months that changed; returns the whole ledger."""
+    run = start_run(spark, source, "incremental_ledger_refresh", root)
+    before = run.tables.table("dm_deliveries")
+    delivery_load(run)
+    ledger = refresh_touched(run, before)
+    run.commit()
+    return ledger

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from courierpay.functions import payload as pl
 from courierpay.plans.ledger import REPORTING_CUTOFF
 from courierpay.schemas import WF_COURIER_LOAD, WF_DELIVERY_LOAD
+from courierpay.session import scratch_dir
 from courierpay.sources.warehouse import Warehouse
 
 COURIER_FIELDS = ["_id", "name"]
@@ -258,7 +259,7 @@ def couriers_without_deliveries(spark: SparkSession, source: str) -> DataFrame:
     """Dimension couriers with no loaded delivery, and how many staged orders name them."""
     wh = Warehouse.at(spark, source)
     couriers = wh.table("dm_couriers", "id", "courier_id", "courier_name")
-    loaded = wh.table("dm_deliveries", "courier_id").withColumnRenamed("courier_id", "id")
+    loaded = wh.table("dm_deliveries", "courier_id").distinct().withColumnRenamed("courier_id", "id")
     rows = delivery_payloads(wh.table("stg_deliveries"))
     p = F.col("p")
     staged = (rows.where(p["readable"] & p["courier_id"].isNotNull())
@@ -305,3 +306,44 @@ def advance_load_marks(spark: SparkSession, source: str) -> DataFrame:
     wh = Warehouse.at(spark, source)
     return advanced_marks(wh.table("srv_wf_settings"), wh.table("stg_couriers", "update_ts"),
                           wh.table("stg_deliveries", "update_ts"))
+
+
+#: How the feed writes times.
+FEED_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}$"
+
+
+def courier_delivery_times(spark: SparkSession, source: str) -> DataFrame:
+    """Seconds from order to door per courier and month: count, median, 90th percentile and longest.
+
+    Percentiles are exact: counts per minute find the minute that holds each one,
+    and only that minute's deliveries are then put in order.
+    """
+    p = F.col("p")
+    time = lambda field: F.when(p[field].rlike(FEED_TIME), pl.as_timestamp(p[field]))
+    month = ["courier_key", "order_year", "order_month"]
+    times = (current_deliveries(Warehouse.at(spark, source).table("stg_deliveries"))
+             .select("courier_key", time("order_ts").alias("ordered"), time("delivery_ts").alias("delivered"))
+             .select("courier_key", F.year("ordered").alias("order_year"), F.month("ordered").alias("order_month"),
+                     F.expr("CAST(CAST(delivered - ordered AS INTERVAL SECOND) AS DECIMAL(18,6))").alias("seconds"))
+             .where("courier_key IS NOT NULL AND seconds IS NOT NULL")
+             .withColumn("minute", F.floor(F.col("seconds") / 60)))
+    path = scratch_dir(spark, "courier_delivery_times")
+    times.write.parquet(path)
+    times = spark.read.parquet(path)
+
+    whole = Window.partitionBy(*month)
+    earlier = whole.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = (times.groupBy(*month, "minute").agg(F.count(F.lit(1)).alias("n"), F.max("seconds").alias("longest"))
+               .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+               .withColumn("deliveries", F.sum("n").over(whole)).withColumn("max_seconds", F.max("longest").over(whole)))
+    wanted = (minutes.withColumn("percent", F.explode(F.array(F.lit(50), F.lit(90))))
+              .withColumn("place", F.ceil(F.col("deliveries") * F.col("percent") / 100) - F.col("before"))
+              .where("place BETWEEN 1 AND n"))
+    in_minute = Window.partitionBy(*month, "minute", "percent").orderBy("seconds")
+    found = (times.join(wanted.drop("n", "longest", "before"), [*month, "minute"])
+             .withColumn("at", F.row_number().over(in_minute)).where("at = place"))
+    return found.groupBy(*month).agg(
+        F.max("deliveries").alias("deliveries"),
+        F.max(F.when(F.col("percent") == 50, F.col("seconds"))).alias("median_seconds"),
+        F.max(F.when(F.col("percent") == 90, F.col("seconds"))).alias("p90_seconds"),
+        F.max("max_seconds").alias("max_seconds"))

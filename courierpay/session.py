@@ -50,14 +50,6 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, using the session's folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")

@@ -1,10 +1,13 @@
 """A versioned table store for the warehouse's job outputs.
 
 Plain Parquet has no transactions, so each run writes its tables to folders
-of its own and then writes one commit record naming those folders and the new
-load state. Readers take the newest commit. Every attempt writes to new
-folders, so running a finished run again never touches the tables it reads; a
-run that stops before its commit leaves folders nobody points at.
+of its own and then one commit record naming the current folders of every
+table. Readers take the newest commit. Every attempt writes to new folders,
+so running a finished run again never touches the tables it reads; a run that
+stops before its commit leaves folders nobody points at.
+
+The ledger is stored by settlement month. A run that changes some months
+writes only those, and its commit keeps pointing at the others.
 """
 
 from __future__ import annotations
@@ -14,70 +17,116 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courierpay.schemas import DDL, schema
+from courierpay.session import scratch_dir
 from courierpay.sources.warehouse import Warehouse
 
+COMMITS = "run string, seq long, table string, path string"
+PARTITIONS = {"dm_courier_ledger": ["settlement_year", "settlement_month"]}
+FILES_PER_PARTITION = 16  # so that a busy month is written by several tasks
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits_path(self) -> str:
-        return f"{self.root}/_commits"
-
-    def committed(self) -> dict[str, str]:
-        """Table name to folder, as of the newest commit (empty before the first)."""
+    def _commits(self) -> list:
+        """Every commit row; a handful for each run."""
         try:
-            commits = self.spark.read.schema("run string, seq long, table string, path string") \
-                .parquet(self._commits_path())
+            return self.spark.read.schema(COMMITS).parquet(f"{self.root}/_commits").collect()
         except Exception as exc:  # no commit written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return {}
+                return []
             raise
-        latest = commits.agg(F.max("seq")).first()[0]
-        if latest is None:
-            return {}
-        rows = commits.where(F.col("seq") == latest).select("table", "path").collect()
-        return {r.table: r.path for r in rows}
+
+    def committed(self) -> dict[str, list[str]]:
+        """Table name to folders, as of the newest commit (empty before the first)."""
+        rows = self._commits()
+        latest = max((r.seq for r in rows), default=0)
+        tables: dict[str, list[str]] = {}
+        for r in rows:
+            if r.seq == latest:
+                tables.setdefault(r.table, []).append(r.path)
+        return tables
+
+    def read(self, table: str, paths: list[str]) -> DataFrame:
+        reader = self.spark.read
+        if table in PARTITIONS:
+            reader = reader.option("basePath", f"{self.root}/{table}")
+        if table in DDL:
+            return reader.schema(schema(table)).parquet(*paths).select(*schema(table).names)
+        return reader.parquet(*paths)
 
     def current(self, base: Warehouse) -> Warehouse:
         """``base`` with every committed table swapped for its newest version."""
-        return base.replace(**self.committed())
+        return base.replace(**{table: self.read(table, paths) for table, paths in self.committed().items()})
 
-    def write(self, run: str, table: str, df: DataFrame,
-              partition_by: list[str] | None = None) -> str:
+    def write(self, run: str, table: str, df: DataFrame) -> list[str]:
+        """Write ``df`` to new folders, one for each partition of a partitioned table."""
         path = f"{self.root}/{table}/run={run}-{uuid.uuid4().hex[:8]}"
-        writer = df.write
-        if partition_by:
-            df = df.repartition(*partition_by)
-            writer = df.write.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def commit(self, run: str, paths: dict[str, str]) -> None:
+        keys = PARTITIONS.get(table)
+        if not keys:
+            df.write.parquet(path)
+            return [path]
+        spread = F.pmod(F.xxhash64(*df.columns), F.lit(FILES_PER_PARTITION))
+        df.repartition(*keys, spread).write.partitionBy(*keys).parquet(path)
+        parts = self.spark.read.schema(df.schema).parquet(path).select(*keys).distinct().collect()
+        return ["/".join([path, *(f"{k}={part[k]}" for k in keys)]) for part in parts] or [path]
+
+    def commit(self, run: str, paths: dict[str, list[str]]) -> None:
         """Record ``paths`` as the current tables; written after all data of the run.
 
         Fails if another run took the same sequence number meanwhile.
         """
-        previous = self.committed()
-        previous.update(paths)
-        seq = self._next_seq()
-        rows = [(run, seq, t, p) for t, p in sorted(previous.items())]
-        (self.spark.createDataFrame(rows, "run string, seq long, table string, path string")
-         .coalesce(1).write.parquet(f"{self._commits_path()}/seq={seq}"))
+        seq = max((r.seq for r in self._commits()), default=0) + 1
+        rows = [(run, seq, table, path) for table, found in sorted({**self.committed(), **paths}.items()) for path in found]
+        self.spark.createDataFrame(rows, COMMITS).coalesce(1).write.parquet(f"{self.root}/_commits/seq={seq}")
 
     def has(self, run: str) -> bool:
         """Whether ``run`` is committed."""
-        return bool(self.committed()) and not (
-            self.spark.read.schema("run string, seq long, table string, path string")
-            .parquet(self._commits_path()).where(F.col("run") == run).isEmpty())
+        return any(r.run == run for r in self._commits())
 
-    def _next_seq(self) -> int:
-        try:
-            commits = self.spark.read.parquet(self._commits_path())
-            latest = commits.agg(F.max("seq")).first()[0]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return 1
-            raise
-        return (latest or 0) + 1
+
+class Run:
+    """One run over a store: each table it puts is stored at once and read by the steps after it.
+
+    Others see the tables, load state included, only after :meth:`commit`.
+    Tables whose name begins with an underscore are working data of the run.
+    """
+
+    def __init__(self, store: TableStore, name: str, base: Warehouse):
+        self.store = store
+        self.name = name
+        self.committed = store.committed()
+        self.tables = store.current(base)
+        self.written: dict[str, list[str]] = {}
+
+    def put(self, table: str, df: DataFrame) -> DataFrame:
+        return self._take(table, self.store.write(self.name, table, df))
+
+    def put_months(self, table: str, df: DataFrame, months: DataFrame) -> DataFrame:
+        """Store only the partitions of ``df`` that ``months`` names; the first time, all of them."""
+        before = self.written.get(table) or self.committed.get(table)
+        if not before:
+            return self.put(table, df)
+        keys = PARTITIONS[table]
+        touched = df.join(F.broadcast(months.select(*keys).distinct()), keys, "left_semi").select(*df.columns)
+        month = lambda path: tuple(path.split("/")[-len(keys):])
+        kept = {month(path): path for path in before}
+        kept.update((month(path), path) for path in self.store.write(self.name, table, touched) if "=" in path.split("/")[-2])
+        return self._take(table, list(kept.values()))
+
+    def _take(self, table: str, paths: list[str]) -> DataFrame:
+        self.written[table] = paths
+        stored = self.store.read(table, paths)
+        self.tables = self.tables.replace(**{table: stored})
+        return stored
+
+    def commit(self) -> None:
+        self.store.commit(self.name, {t: p for t, p in self.written.items() if not t.startswith("_")})
+
+
+def start_run(spark: SparkSession, source: str, job: str, root: str | None = None) -> Run:
+    """A run of ``job`` over the tables at ``source``, as the store at ``root`` (default: a new one) has them."""
+    return Run(TableStore(spark, root or scratch_dir(spark, job)), job, Warehouse.at(spark, source))

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courierpay.functions.payload import wall_time
-from courierpay.operators.merge import upsert
-from courierpay.plans.extract import DEFAULT_LOAD_TS, ENDPOINTS
+from courierpay.operators.merge import assign_ids
+from courierpay.plans.extract import DEFAULT_LOAD_TS, ENDPOINTS, stage_records
 from courierpay.plans.ledger import compute_ledger
-from courierpay.plans.ledger_merge import LEDGER_ORDER, check_amounts, merge_ledger, touched_keys
-from courierpay.plans.loads import read_mark, resolve_winners
+from courierpay.plans.ledger_merge import LEDGER_ORDER, refresh_touched, store_merged
+from courierpay.plans.loads import broken_rules, read_mark, resolve_keys, winning_deliveries
 from courierpay.plans.staging import advanced_marks, typed_deliveries
 from courierpay.schemas import WF_DELIVERY_LOAD, schema
 from courierpay.session import scratch_dir
 from courierpay.sources.captured import latest_pages, records_of, success_pages
-from courierpay.sources.store import TableStore
+from courierpay.sources.store import Run, TableStore
 from courierpay.sources.warehouse import Warehouse
 
 
@@ -44,21 +44,12 @@ def feed_to_staging(spark: SparkSession, pages_path: str, base: Warehouse, root:
     store = TableStore(spark, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        load_ts = batch_load_time(start, batch_id)
-        wh = store.current(base)
-        records = records_of(latest_pages(success_pages(batch)))
-        run = f"batch{batch_id:08d}"
-        written = {}
+        run = Run(store, f"batch{batch_id:08d}", base)
+        records = run.put("_records", records_of(latest_pages(success_pages(batch))))
         for endpoint, (table, _, _) in ENDPOINTS.items():
-            texts = (records.where(F.col("endpoint") == endpoint).groupBy("object_value")
-                     .agg(F.min(F.struct("source_shard", "position")).alias("first"))
-                     .select("object_value", F.col("first.source_shard").alias("shard"),
-                             F.col("first.position").alias("position"),
-                             wall_time(load_ts).alias("update_ts")))
-            merged = upsert(wh.table(table), texts, ["object_value"], ["update_ts"],
-                            order_by=["shard", "position", "object_value"])
-            written[table] = store.write(run, table, merged)
-        store.commit(run, written)
+            run.put(table, stage_records(run.tables.table(table), records.where(F.col("endpoint") == endpoint),
+                                         batch_load_time(start, batch_id)))
+        run.commit()
 
     return (pages.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).start())
@@ -81,8 +72,7 @@ def stream_feed_to_staging(spark: SparkSession, source: str, root: str | None =
     return staging_union(TableStore(spark, root).current(base))
 
 
-STATE_COLUMNS = ["order_id", "staging_id", "update_ts", "delivery_id", "courier_id", "rate",
-                 "tip_sum", "problems"]
+VERSION = ["staging_id", "update_ts", "delivery_id", "courier_id", "rate", "tip_sum", "problems"]
 
 
 def deliveries_to_detail(spark: SparkSession, stg_path: str, base: Warehouse, root: str,
@@ -91,12 +81,12 @@ def deliveries_to_detail(spark: SparkSession, stg_path: str, base: Warehouse, ro
     """Start a stream upserting each micro-batch of delivery staging into the deliveries table.
 
     The store keeps, per order, the greatest staging version seen so far
-    (``delivery_versions``), valid or not: a batch's row replaces it only when
-    its (update_ts, staging id) is greater. The deliveries table is the
-    original table merged with the valid versions, which is what one batch
-    load of all the rows gives. With ``keep_ledger`` each batch also merges
-    the courier-months its changes touch into the ledger (the first batch
-    merges a full computation).
+    (``delivery_versions``), valid or not, and the id its delivery was given: a
+    batch's row replaces it only when its (update_ts, staging id) is greater. The
+    deliveries table is the original table merged with the valid versions, which
+    is what one batch load of all the rows gives. With ``keep_ledger`` each batch
+    also merges the courier-months its changes touch into the ledger (the first
+    batch merges a full computation).
     """
     mark = read_mark(base.table("srv_wf_settings"), WF_DELIVERY_LOAD)
     reader = spark.readStream.schema(schema("stg_deliveries"))
@@ -107,40 +97,27 @@ def deliveries_to_detail(spark: SparkSession, stg_path: str, base: Warehouse, ro
     original = base.table("dm_deliveries")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        wh = store.current(base)
-        committed = store.committed()
-        winners, _ = resolve_winners(wh, typed_deliveries(batch))
-        if "delivery_versions" in committed:
-            state = spark.read.parquet(committed["delivery_versions"])
-            candidates = state.unionByName(winners.select(*STATE_COLUMNS))
-        else:
-            candidates = winners.select(*STATE_COLUMNS)
-        versions = (candidates.groupBy("order_id")
-                    .agg(F.max_by(F.struct(*STATE_COLUMNS[1:]), F.struct("update_ts", "staging_id"))
-                         .alias("v"))
-                    .select("order_id", *[F.col(f"v.{c}").alias(c) for c in STATE_COLUMNS[1:]]))
-        run = f"batch{batch_id:08d}"
-        written = {"delivery_versions": store.write(run, "delivery_versions", versions)}
-        valid = (spark.read.parquet(written["delivery_versions"])
-                 .where(F.size(F.array_intersect("problems", F.array(
-                     *[F.lit(r) for r in ["rate_missing", "rate_not_whole", "rate_out_of_range",
-                                          "tip_missing", "tip_negative", "tip_too_large"]]))) == 0)
-                 .select("order_id", "delivery_id", "courier_id", "rate", "tip_sum"))
-        table = upsert(original, valid, ["order_id"], ["delivery_id", "courier_id", "rate", "tip_sum"])
-        written["dm_deliveries"] = store.write(run, "dm_deliveries", table)
-        if keep_ledger:
-            before = wh.table("dm_deliveries")
-            after = spark.read.parquet(written["dm_deliveries"])
-            current = wh.replace(dm_deliveries=after)
-            if "dm_courier_ledger" not in committed:
-                fresh = compute_ledger(current)
-            else:
-                fresh = compute_ledger(current, only=touched_keys(wh, before, after))
-            check_amounts(fresh)
-            written["dm_courier_ledger"] = store.write(
-                run, "dm_courier_ledger", merge_ledger(wh.table("dm_courier_ledger"), fresh),
-                ["settlement_year", "settlement_month"])
-        store.commit(run, written)
+        run = Run(store, f"batch{batch_id:08d}", base)
+        before = run.tables.table("dm_deliveries")
+        seen = winning_deliveries(resolve_keys(run.tables, typed_deliveries(batch))).join(
+            original.select("order_id", "id"), "order_id", "left")
+        if "delivery_versions" in run.committed:
+            seen = seen.unionByName(run.tables.table("delivery_versions"))
+        versions = run.put("_versions", seen.groupBy("order_id").agg(
+            F.max_by(F.struct(*VERSION), F.struct("update_ts", "staging_id")).alias("v"), F.max("id").alias("id"))
+            .select("order_id", "v.*", "id"))
+        valid = F.size(broken_rules()) == 0
+        unnumbered = valid & F.col("id").isNull()
+        numbered = assign_ids(versions.where(unnumbered).drop("id"), ["order_id"],
+                              original.select("id").unionByName(versions.select("id")))
+        versions = run.put("delivery_versions", versions.where(~unnumbered).unionByName(numbered))
+        loaded = versions.where(valid).select(*original.columns)
+        run.put("dm_deliveries", original.join(loaded, "order_id", "left_anti").select(*original.columns).unionByName(loaded))
+        if keep_ledger and "dm_courier_ledger" in run.committed:
+            refresh_touched(run, before, given=base.table("dm_courier_ledger"))
+        elif keep_ledger:
+            store_merged(run, compute_ledger(run.tables))
+        run.commit()
 
     return (rows.writeStream.foreachBatch(merge)
             .option("checkpointLocation", checkpoint).start())
@@ -152,14 +129,13 @@ def _drain(spark: SparkSession, source: str, root: str, keep_ledger: bool) -> Wa
                              f"{root}/_checkpoint", keep_ledger=keep_ledger)
     q.processAllAvailable()
     q.stop()
-    store = TableStore(spark, root)
-    wh = store.current(base)
     # Drained: the mark moves to the latest staging load time.
-    settings = advanced_marks(wh.table("srv_wf_settings"),
-                              wh.table("stg_couriers", "update_ts").limit(0),
-                              wh.table("stg_deliveries", "update_ts"))
-    store.commit("drained", {"srv_wf_settings": store.write("drained", "srv_wf_settings", settings)})
-    return store.current(base)
+    run = Run(TableStore(spark, root), "drained", base)
+    run.put("srv_wf_settings", advanced_marks(run.tables.table("srv_wf_settings"),
+                                              run.tables.table("stg_couriers", "update_ts").limit(0),
+                                              run.tables.table("stg_deliveries", "update_ts")))
+    run.commit()
+    return run.tables
 
 
 def stream_deliveries_to_detail(spark: SparkSession, source: str,

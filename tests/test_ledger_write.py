@@ -1,26 +1,16 @@
-"""Writing the ledger by month: a recomputed month replaces only its own partition."""
-
-import os
-import tempfile
-
-from pyspark.sql import functions as F
+"""Writing the ledger by month: a recomputed month replaces only its own folders."""
 
 from courierpay.plans import ledger_merge
-from courierpay.sources.warehouse import Warehouse
+from courierpay.sources.store import TableStore
 
 
-def test_month_rewrite_leaves_other_partitions(spark, sf001):
-    path = os.path.join(tempfile.mkdtemp(prefix="courierpay-ledger-"), "dm_courier_ledger")
-    stored = Warehouse.at(spark, sf001).table("dm_courier_ledger")
-    ledger_merge.write_ledger(stored, path)
-    before = set(spark.read.parquet(path).collect())
-    month = ledger_merge.recompute_ledger_month(spark, sf001, 2025, 12)
-    ledger_merge.write_ledger(month.cache(), path,
-                              months=month.where((F.col("settlement_year") == 2025)
-                                                 & (F.col("settlement_month") == 12)))
-    after = spark.read.parquet(path)
-    december = (F.col("settlement_year") == 2025) & (F.col("settlement_month") == 12)
-    assert set(after.where(~december).collect()) == {r for r in before
-                                                      if (r.settlement_year, r.settlement_month) != (2025, 12)}
-    cols = after.columns
-    assert set(after.where(december).collect()) == set(month.where(december).select(*cols).collect())
+def test_month_rewrite_leaves_other_partitions(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    whole = set(ledger_merge.update_courier_ledger(spark, sf001, str(tmp_path)).collect())
+    before = set(store.committed()["dm_courier_ledger"])
+    again = set(ledger_merge.recompute_ledger_month(spark, sf001, 2025, 12, str(tmp_path)).collect())
+    after = set(store.committed()["dm_courier_ledger"])
+    december = "settlement_year=2025/settlement_month=12"
+    assert len(before - after) == len(after - before) == 1
+    assert all(path.endswith(december) for path in before ^ after)
+    assert again == whole

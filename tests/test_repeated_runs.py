@@ -19,7 +19,8 @@ def rows(df):
 
 
 def tables(spark, root):
-    return {name: rows(spark.read.parquet(path)) for name, path in TableStore(spark, root).committed().items()}
+    store = TableStore(spark, root)
+    return {name: rows(store.read(name, paths)) for name, paths in store.committed().items()}
 
 
 def test_a_finished_cycle_run_again_changes_nothing(spark, sf0001, tmp_path):

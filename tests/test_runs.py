@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from courierpay.plans import cycle, ledger_merge, loads
+from courierpay.plans.extract import extract_couriers, extract_deliveries
 from courierpay.sources.store import TableStore
 from courierpay.sources.warehouse import Warehouse
 from courierpay.streaming import jobs as streams
@@ -64,11 +65,8 @@ def test_stream_feed_resumes_from_checkpoint(spark, sf0001):
 
 
 def loads_extract(spark, source, endpoint):
-    from courierpay.plans.extract import extract_into
-    wh = Warehouse.at(spark, source)
-    table = "stg_couriers" if endpoint == "/couriers" else "stg_deliveries"
-    merged, _ = extract_into(wh.table(table), wh.table("feed_pages"), endpoint)
-    return {(endpoint, r.object_value) for r in merged.select("object_value").collect()}
+    staged = (extract_couriers if endpoint == "/couriers" else extract_deliveries)(spark, source)
+    return {(endpoint, r.object_value) for r in staged.select("object_value").collect()}
 
 
 def test_restart_equals_clean_cycle_and_second_cycle_changes_nothing(spark, sf0001):
