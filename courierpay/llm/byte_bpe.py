@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding, as recursive DuckDB queries within each partition.
 
-Texts repeat most of their words, so each partition encodes and decodes its
-distinct words once and strings the results together.
+Texts repeat most of their words, so each partition encodes its distinct words
+once and strings the results together.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 RUN = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 CHARACTERS = 2_000_000  # encoded at once
-MEMORY = 400_000  # words remembered between batches
+TOKENS = 500_000  # decoded at once
+MEMORY = 700_000  # words remembered between batches
 
 LONG = 1_000  # characters; a longer word is contracted on its own
 
@@ -56,9 +57,9 @@ SELECT word, id FROM contracted WHERE done ORDER BY word, pos
 """
 
 DECODE = """
-SELECT string_agg(v.bytes, '' ORDER BY p.pos) AS bytes
+SELECT p.word, string_agg(v.bytes, '' ORDER BY p.pos) AS bytes
 FROM pieces p JOIN vocabulary v USING (id)
-GROUP BY p.word ORDER BY p.word
+GROUP BY p.word
 """
 
 
@@ -73,11 +74,8 @@ class Codec:
                   if t[:i] in ranks and t[i:] in ranks]
         self._table("merges", pd.DataFrame(splits, columns=["lower", "upper", "merged"]))
         self._table("vocabulary", pd.DataFrame({"id": ranks.values(), "bytes": [t.hex() for t in ranks]}))
-        self.opens = np.zeros(max(ranks.values()) + 1, bool)  # tokens that begin with a space
-        self.opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
         self.runs: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
-        self.spelled: dict[bytes, bytes] = {}
 
     def _table(self, name: str, rows: pd.DataFrame) -> None:
         self.base.register("given", rows)
@@ -119,20 +117,16 @@ class Codec:
         return [b"".join(map(self.runs.__getitem__, r)) for r in runs]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
-        """The bytes that token ids spell: each distinct stretch from one space to the next is put together once."""
-        if len(self.spelled) > MEMORY:
-            self.spelled = {}
-        stretches = []
-        for ids in encoded:
-            cuts = [0, *(np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")]) * 4).tolist(), len(ids)]
-            stretches.append([ids[a:b] for a, b in zip(cuts, cuts[1:])])
-        new = list(set().union(*stretches) - self.spelled.keys() - {b""})
-        for at in range(0, len(new), 100_000):
-            part = new[at:at + 100_000]
-            self._pieces([np.frombuffer(s, "<u4") for s in part])
-            self.spelled.update(zip(part, (bytes.fromhex(row[0]) for row in self.base.execute(DECODE).fetchall())))
-        self.spelled[b""] = b""
-        return [b"".join(map(self.spelled.__getitem__, s)) for s in stretches]
+        """The bytes that the token ids of each text spell; a long text is put together in parts."""
+        ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int64)
+        texts = np.repeat(np.arange(len(encoded)), [len(e) // 4 for e in encoded])
+        spelled: list[list[bytes]] = [[] for _ in encoded]
+        for at in range(0, len(ids), TOKENS):
+            part = slice(at, at + TOKENS)
+            self._table("pieces", pd.DataFrame({"word": texts[part], "id": ids[part], "pos": np.arange(len(ids[part]))}))
+            for text, digits in self.base.execute(DECODE).fetchall():
+                spelled[text].append(bytes.fromhex(digits))
+        return [b"".join(parts) for parts in spelled]
 
 
 @lru_cache(maxsize=1)
