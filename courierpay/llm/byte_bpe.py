@@ -111,8 +111,8 @@ class Codec:
         if len(self.runs) > MEMORY:
             self.runs, self.words = {}, {}
         runs = [PATTERN.findall(t) if OTHER_SPACE.search(t) else RUN.findall(t) for t in texts]
-        new = {run: PATTERN.findall(run) for run in set().union(*runs) - self.runs.keys()}
-        self._learn_words(list(set().union(*new.values()) - self.words.keys()))
+        new = {run: PATTERN.findall(run) for run in set().union(*runs).difference(self.runs)}
+        self._learn_words(list(set().union(*new.values()).difference(self.words)))
         self.runs.update((run, b"".join(map(self.words.__getitem__, words))) for run, words in new.items())
         return [b"".join(map(self.runs.__getitem__, r)) for r in runs]
 
