@@ -28,8 +28,8 @@ RUN = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
 OTHER_SPACE = re.compile(r"[^\S \n]")
 CHARACTERS = 2_000_000  # encoded at once
 TOKENS = 500_000  # decoded at once
-MEMORY = 700_000  # words remembered between batches
-
+WORDS = 25_000  # contracted at once
+MEMORY = 700_000  # words and runs remembered between batches
 LONG = 1_000  # characters; a longer word is contracted on its own
 
 #: Contracts the leftmost pair of least rank in each word; ``following`` is the place of a token's right neighbour.
@@ -63,6 +63,11 @@ GROUP BY p.word
 """
 
 
+def split(run: str) -> list[str]:
+    """The matches of the pattern; letters alone, with or without a space before them, are one."""
+    return [run] if run.removeprefix(" ").isalpha() else PATTERN.findall(run)
+
+
 class Codec:
     """One vocabulary in an in-memory database, and the words met so far."""
 
@@ -74,47 +79,48 @@ class Codec:
                   if t[:i] in ranks and t[i:] in ranks]
         self._table("merges", pd.DataFrame(splits, columns=["lower", "upper", "merged"]))
         self._table("vocabulary", pd.DataFrame({"id": ranks.values(), "bytes": [t.hex() for t in ranks]}))
-        self.runs: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # token ids of words, and of runs of words
 
     def _table(self, name: str, rows: pd.DataFrame) -> None:
         self.base.register("given", rows)
         self.base.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM given")
         self.base.unregister("given")
 
-    def _pieces(self, ids: list[np.ndarray]) -> None:
-        lengths = np.array([len(i) for i in ids])
-        flat = np.concatenate(ids)
-        self._table("pieces", pd.DataFrame({"word": np.repeat(np.arange(len(ids)), lengths), "id": flat.astype(np.int64),
+    def _pieces(self, words: list[str]) -> None:
+        """The table of each word's bytes, as ids by position."""
+        encoded = [word.encode() for word in words]
+        lengths = np.array([len(e) for e in encoded])
+        flat = self.byte_ids[np.frombuffer(b"".join(encoded), np.uint8)]
+        self._table("pieces", pd.DataFrame({"word": np.repeat(np.arange(len(words)), lengths), "id": flat,
                                             "pos": np.arange(len(flat)) - np.repeat(np.cumsum(lengths) - lengths, lengths)}))
 
     def _learn_words(self, words: list[str]) -> None:
         """Encode words by contracting their leftmost pair of least rank until none is left."""
-        as_bytes = lambda word: self.byte_ids[np.frombuffer(word.encode(), np.uint8)]
         short = [w for w in words if len(w) <= LONG]
-        for at in range(0, len(short), 50_000):
-            part = short[at:at + 50_000]
-            self._pieces([as_bytes(w) for w in part])
+        for at in range(0, len(short), WORDS):
+            part = short[at:at + WORDS]
+            self._pieces(part)
             found = self.base.execute(ENCODE).fetchnumpy()
-            ends = np.searchsorted(found["word"], np.arange(1, len(part)))
-            self.words.update(zip(part, (ids.tobytes() for ids in np.split(found["id"].astype("<u4"), ends))))
+            ids = found["id"].astype("<u4").tobytes()
+            ends = (4 * np.searchsorted(found["word"], np.arange(len(part) + 1))).tolist()
+            self.known.update(zip(part, map(ids.__getitem__, map(slice, ends, ends[1:]))))
         for word in (w for w in words if len(w) > LONG):  # step by step: the recursion would keep every step
-            self._pieces([as_bytes(word)])
+            self._pieces([word])
             state = self.base.execute("SELECT *, pos + 1 AS following, false AS done FROM pieces").df()
             while not state["done"].all():
                 self._table("pieces", state)
                 state = self.base.execute(CONTRACT.format(pieces="pieces")).df()
-            self.words[word] = state.sort_values("pos")["id"].to_numpy("<u4").tobytes()
+            self.known[word] = state.sort_values("pos")["id"].to_numpy("<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
-        if len(self.runs) > MEMORY:
-            self.runs, self.words = {}, {}
+        if len(self.known) > MEMORY:
+            self.known = {}
         runs = [PATTERN.findall(t) if OTHER_SPACE.search(t) else RUN.findall(t) for t in texts]
-        new = {run: PATTERN.findall(run) for run in set().union(*runs).difference(self.runs)}
-        self._learn_words(list(set().union(*new.values()).difference(self.words)))
-        self.runs.update((run, b"".join(map(self.words.__getitem__, words))) for run, words in new.items())
-        return [b"".join(map(self.runs.__getitem__, r)) for r in runs]
+        new = {run: split(run) for run in set().union(*runs).difference(self.known)}
+        self._learn_words(list(set().union(*new.values()).difference(self.known)))
+        self.known.update((run, b"".join(map(self.known.__getitem__, words))) for run, words in new.items() if len(words) > 1)
+        return [b"".join(map(self.known.__getitem__, r)) for r in runs]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that the token ids of each text spell; a long text is put together in parts."""
