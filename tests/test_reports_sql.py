@@ -12,6 +12,13 @@ JOBS = {
     "ledger_monthly_totals": reports.ledger_monthly_totals,
     "courier_rank_by_reward": reports.courier_rank_by_reward,
     "tip_summary": reports.tip_summary,
+    "pay_tier_summary": reports.pay_tier_summary,
+    "tier_changes": reports.tier_changes,
+    "rolling_rating": reports.rolling_rating,
+    "courier_yearly_rollup": reports.courier_yearly_rollup,
+    "courier_activity_span": reports.courier_activity_span,
+    "courier_cohorts": reports.courier_cohorts,
+    "check_violations": quality.check_violations,
     "rating_distribution": reports.rating_distribution,
     "orders_by_hour": reports.orders_by_hour,
     "courier_daily_activity": reports.courier_daily_activity,
@@ -27,7 +34,7 @@ JOBS = {
 
 
 def test_every_statement_has_a_job():
-    assert set(sql.available()) - {"counted_orders"} == set(JOBS)
+    assert set(sql.available()) - {"counted_orders", "courier_months"} == set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
