@@ -21,6 +21,7 @@ from __future__ import annotations
 import ast
 import datetime as dt
 import json
+import re
 import unicodedata
 from collections.abc import Sequence
 
@@ -35,6 +36,12 @@ STR, INT, FLOAT, NONE, BOOL, OTHER = "str", "int", "float", "none", "bool", "oth
 
 _SIGNS = (ast.USub, ast.UAdd)
 
+# Payloads of single-quoted strings without escapes, None and plain numbers need no parser.
+_TEXT = r"'[^'\\\x00-\x1f]*'"
+_FIELD = rf"({_TEXT}): ({_TEXT}|None|-?(?:0|[1-9][0-9]{{0,30}})[.][0-9]{{1,30}}|-?[1-9][0-9]{{0,30}}|0)"
+_FIELDS = re.compile(_FIELD)
+_PLAIN = re.compile(rf"\{{{_FIELD}(?:, {_FIELD})*\}}")
+
 
 def _segment(text: str, raw: bytes, node: ast.AST) -> str:
     if node.lineno == node.end_lineno == 1:
@@ -70,10 +77,25 @@ def _value(text: str, raw: bytes, node: ast.AST):
         return None
 
 
+def _plain_value(written: str) -> tuple[str, str | None]:
+    if written[0] == "'":
+        return STR, written[1:-1]
+    if written == "None":
+        return NONE, None
+    return FLOAT if "." in written else INT, written
+
+
 def parse_literal(text: str | None) -> dict[str, tuple[str, str | None]] | None:
     """A payload's fields as {key: (kind, text)}, or None when it is no dict literal."""
     if text is None:
         return None
+    if _PLAIN.fullmatch(text):
+        return {key[1:-1]: _plain_value(value) for key, value in _FIELDS.findall(text)}
+    return parse_any_literal(text)
+
+
+def parse_any_literal(text: str) -> dict[str, tuple[str, str | None]] | None:
+    """:func:`parse_literal` by Python's own parser, which reads every form."""
     try:
         node = ast.parse(text, mode="eval").body
     except (SyntaxError, ValueError, MemoryError, RecursionError):

@@ -6,7 +6,7 @@ import json
 import duckdb
 import pytest
 
-from courierpay.functions.payload import parse_literal, staging_texts, to_canonical_json
+from courierpay.functions.payload import parse_any_literal, parse_literal, staging_texts, to_canonical_json
 from courierpay.plans import extract, loads, staging
 
 
@@ -38,6 +38,17 @@ def test_unreadable_and_odd_payloads():
         '{"a":"O\'Neil","b":1.50,"c":null,"d":true}'
 
 
+def test_plain_payloads_read_as_the_parser_reads_them():
+    # Made-up payload texts for the test, well-formed and not.
+    values = ["'x'", "''", "'a, b: {c}'", "'\u0443\u043b. \u2028 \U0001F600'", "'say \"hi\"'", "\"O'Neil\"", "'tab\\tend'", "None", "0", "-0", "7",
+              "-12", "007", "1.50", "-0.0", "01.5", "1e3", "1_000", ".5", "5.", "True", "[1, 2]", "1" * 40, "'a' 'b'", "nan", "'\n'", "+3"]
+    texts = [f"{{'k': {v}, 'rate': {w}}}" for v in values for w in values]
+    texts += ["{}", "{'rate': 1, 'rate': 2}", "{'x': 'rate', 'y': 3}", "{'rate':1}", "{'rate': 1,}", " {'rate': 1}", "{'rate': 1}\n",
+              "{'rate': 1}\u2028", "{1: 'rate'}", "", "{'rate': 1", "{'k': 'a', 'b'}"]
+    for text in texts:
+        assert parse_literal(text) == parse_any_literal(text), text
+
+
 def test_staging_text_round_trip():
     # Made-up feed page body for the test.
     body = '[{"_id": "k1", "name": "O\'Neil"}, {"_id": "k2", "name": null, "v": 12.50}]'
