@@ -23,6 +23,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
 SLOTS = BANDS * ROWS
+MARGIN = 0.12  # by which short signatures may understate an overlap
 BLOCK = 500  # texts that are compared with each other at once
 CHUNK = 300_000  # words worked on at once
 ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
@@ -148,10 +149,8 @@ def _items(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(listed, "content long, items array<int>")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """``pairs`` (a, b, and others) with ``alike``: whether the exact multiset overlap reaches ``similarity``."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(texts, "content").select("doc_id")
-    items = stored(_items(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["content"]), "shingles")
+def _verified(pairs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
+    """``pairs`` (a, b) with ``alike``: whether the exact multiset overlap reaches ``similarity``."""
     both = (pairs.select("a", "b").distinct()
             .join(items.select(F.col("content").alias("a"), F.col("items").alias("x")), "a")
             .join(items.select(F.col("content").alias("b"), F.col("items").alias("y")), "b"))
@@ -159,18 +158,30 @@ def _verified(pairs: DataFrame, texts: DataFrame, docs: DataFrame, similarity: f
     return both.select("a", "b", (shared >= similarity * (F.size("x") + F.size("y") - shared)).alias("alike"))
 
 
-def _close_in_blocks(members: DataFrame, least: float) -> DataFrame:
-    """Pairs within each block whose short signatures agree in ``least`` of the slots, as chains and not as all pairs."""
+def _linked_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between the texts of each block, as chains and not as all pairs.
+
+    Short signatures choose the pairs; only an exact overlap of ``similarity`` links
+    them, so that a pair is passed over only where true links join it already.
+    """
     def linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("content").sort_values("content")
+        rows = rows.sort_values("content")
         ids, brief = rows["content"].to_numpy(), np.stack([np.frombuffer(b, np.uint8) for b in rows["brief"]])
-        group, pairs = np.arange(len(ids)), []
+        items, group, links = list(rows["items"]), np.arange(len(ids)), []
+        codes = np.unique(np.concatenate(items), return_inverse=True)[1]
+        items = np.split(codes, np.cumsum([len(x) for x in items])[:-1])
+        held = np.zeros(codes.max() + 1, bool)
         for i in range(1, len(ids)):
-            for j in np.flatnonzero((brief[:i] == brief[i]).mean(axis=1) >= least):
+            close = np.flatnonzero((brief[:i] == brief[i]).mean(axis=1) >= similarity - MARGIN)
+            held[items[i]] = True
+            for j in close:
                 if group[i] != group[j]:
-                    group[group == group[i]] = group[j]
-                    pairs.append((ids[j], ids[i]))
-        return pd.DataFrame(pairs, columns=["a", "b"])
+                    shared = np.count_nonzero(held[items[j]])
+                    if shared >= similarity * (len(items[i]) + len(items[j]) - shared):
+                        group[group == group[i]] = group[j]
+                        links.append((ids[j], ids[i]))
+            held[items[i]] = False
+        return pd.DataFrame(links, columns=["a", "b"])
 
     return members.groupBy("band", "hash", "block").applyInPandas(linked, "a long, b long")
 
@@ -194,16 +205,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
                     .where("a != last").drop("last"), "band-buckets")
     candidates = stored(members.join(firsts, ["band", "hash"]).where("content != a")
                         .select("band", "hash", "a", F.col("content").alias("b")), "candidates")
-    ids = texts.select("content", "doc_id")
-    checked = stored(_verified(candidates, ids, docs, similarity), "checked-pairs")
+    wanted = candidates.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(texts, "content").select("doc_id")
+    items = stored(_items(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["content"]), "shingles")
+    checked = stored(_verified(candidates, items, similarity), "checked-pairs")
     # Texts unlike their bucket's first may still be alike: compare them with each other.
     left = candidates.join(checked.where("not alike"), ["a", "b"]).select("band", "hash", F.col("b").alias("content"))
     crowds = left.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
     rest = (left.join(crowds, ["band", "hash"]).join(texts.select("content", "brief", "bands"), "content")
             .withColumn("block", F.pmod(F.get("bands", (F.col("band") + 1) % BANDS), F.ceil(F.col("n") / BLOCK)))
-            .select("band", "hash", "block", "content", "brief"))
-    more = stored(_close_in_blocks(rest, similarity - 0.12).distinct(), "further-candidates")
-    links = checked.unionByName(_verified(more, ids, docs, similarity)).where("alike").select("a", "b")
+            .select("band", "hash", "block", "content", "brief").join(items, "content"))
+    links = checked.where("alike").select("a", "b").unionByName(_linked_in_blocks(rest, similarity))
     labels = connected(links)
     classed = signed.select("doc_id", "content").join(labels, signed["content"] == labels["node"], "left").select(
         "doc_id", F.coalesce("label", "content").alias("label"))

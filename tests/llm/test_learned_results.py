@@ -47,6 +47,36 @@ def test_near_duplicates_are_linked_and_others_are_not(spark):
     assert classes[44] == classes[45] == (44, 2) and classes[46] == (46, 1)
 
 
+def edited(words, places, mark):
+    return [f"{mark}x{i}" if i in places else w for i, w in enumerate(words)]
+
+
+def compared_with_all_pairs(spark, texts):
+    """Classes found, and classes by the overlap of every pair; no text repeats a shingle."""
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    sets, label = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts], np.arange(len(texts))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and len(a & sets[j]) >= 0.8 * len(a | sets[j]):
+                label[(label == label[i]) | (label == label[j])] = min(label[i], label[j])
+    return found, dict(enumerate(label.tolist()))
+
+
+def family_with_twins():
+    # Texts of one form, about 0.75 alike; each has a twin that is 0.85 like it.
+    rng, base, texts = np.random.default_rng(11), [f"w{i}" for i in range(400)], []
+    for n in range(100):
+        one = edited(base, set((rng.choice(66, 6, replace=False) * 6).tolist()), n)
+        texts += [one, edited(one, set((rng.choice(66, 6, replace=False) * 6 + 3).tolist()), f"{n}b")]
+    return texts
+
+
+def test_twins_are_found_in_a_family_of_similar_texts(spark):
+    found, expected = compared_with_all_pairs(spark, family_with_twins())
+    assert found == expected and len(set(expected.values())) > 50
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     labels = {r.node: r.label for r in connected(links).collect()}
