@@ -159,7 +159,7 @@ def _verified(pairs: DataFrame, items: DataFrame, similarity: float) -> DataFram
 
 
 def _linked_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between the texts of each block, as chains and not as all pairs.
+    """Links (a, b) between texts of a block with different labels, as chains and not as all pairs.
 
     Short signatures choose the pairs; only an exact overlap of ``similarity`` links
     them, so that a pair is passed over only where true links join it already.
@@ -167,7 +167,7 @@ def _linked_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
     def linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("content")
         ids, brief = rows["content"].to_numpy(), np.stack([np.frombuffer(b, np.uint8) for b in rows["brief"]])
-        items, group, links = list(rows["items"]), np.arange(len(ids)), []
+        items, group, links = list(rows["items"]), np.unique(rows["label"], return_inverse=True)[1], []
         codes = np.unique(np.concatenate(items), return_inverse=True)[1]
         items = np.split(codes, np.cumsum([len(x) for x in items])[:-1])
         held = np.zeros(codes.max() + 1, bool)
@@ -191,8 +191,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Two texts are linked when the multisets of their five-word shingles overlap by
     ``similarity`` (shared occurrences over all); classes are what links connect.
-    In each band bucket every text is compared with the bucket's first; those it
-    doesn't match are compared among themselves in blocks. No bucket is cut short,
+    In each band bucket every text is compared with the bucket's first, then in blocks
+    with the others, except those that links join to it already. No bucket is cut short,
     and its size costs in proportion. Equal texts are compared once. A text under
     five words matches its equals only, null and blank texts each other. Rows that
     repeat a doc_id count each; rows without doc_id join equal texts only.
@@ -208,13 +208,15 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(texts, "content").select("doc_id")
     items = stored(_items(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["content"]), "shingles")
     checked = stored(_verified(candidates, items, similarity), "checked-pairs")
-    # Texts unlike their bucket's first may still be alike: compare them with each other.
-    left = candidates.join(checked.where("not alike"), ["a", "b"]).select("band", "hash", F.col("b").alias("content"))
-    crowds = left.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1")
-    rest = (left.join(crowds, ["band", "hash"]).join(texts.select("content", "brief", "bands"), "content")
+    labels = connected(checked.where("alike").select("a", "b"))
+    # Links to the first don't tell which others are alike: compare those that no links join yet.
+    rest = (candidates.select("band", "hash", F.col("b").alias("content")).join(labels.withColumnRenamed("node", "content"), "content", "left")
+            .withColumn("label", F.coalesce("label", "content")))
+    crowds = rest.groupBy("band", "hash").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    rest = (rest.join(crowds, ["band", "hash"]).join(texts.select("content", "brief", "bands"), "content")
             .withColumn("block", F.pmod(F.get("bands", (F.col("band") + 1) % BANDS), F.ceil(F.col("n") / BLOCK)))
-            .select("band", "hash", "block", "content", "brief").join(items, "content"))
-    links = checked.where("alike").select("a", "b").unionByName(_linked_in_blocks(rest, similarity))
+            .select("band", "hash", "block", "content", "label", "brief").join(items, "content"))
+    links = labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(_linked_in_blocks(rest, similarity))
     labels = connected(links)
     classed = signed.select("doc_id", "content").join(labels, signed["content"] == labels["node"], "left").select(
         "doc_id", F.coalesce("label", "content").alias("label"))

@@ -77,6 +77,17 @@ def test_twins_are_found_in_a_family_of_similar_texts(spark):
     assert found == expected and len(set(expected.values())) > 50
 
 
+def copies_of_one_text():
+    # Each copy is 0.86 like the original, but two copies are only about 0.74 alike.
+    base = [f"v{i}" for i in range(400)]
+    return [base, *(edited(base, {(n + 11 * k * k) % 66 * 6 for k in range(6)}, n) for n in range(200))]
+
+
+def test_copies_alike_only_through_their_original_are_one_class(spark):
+    found, expected = compared_with_all_pairs(spark, copies_of_one_text())
+    assert found == expected and set(expected.values()) == {0}
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     labels = {r.node: r.label for r in connected(links).collect()}
