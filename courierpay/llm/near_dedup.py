@@ -24,7 +24,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
 SLOTS = BANDS * ROWS
 MARGIN = 0.12  # by which short signatures may understate an overlap
-BLOCK = 500  # texts that are compared with each other at once
+BLOCK = 500  # texts of a block; two blocks are compared at once
+LONG = 8_000  # shingles, for each of which a text counts as one more in its block
 CHUNK = 300_000  # words worked on at once
 ODD = [np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
@@ -117,7 +118,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def sign(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, ``content`` (equal for equal multisets), bands, and a short signature."""
+    """One row per document: doc_id, ``content`` (equal for equal multisets), bands, a short signature, and ``size`` in shingles."""
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for part in _chunks(batches):
@@ -129,11 +130,11 @@ def sign(docs: DataFrame) -> DataFrame:
             for j in range(ROWS):
                 bands = mixed(bands * ODD[0] + slots[:, j::ROWS])
             yield pd.DataFrame({"doc_id": part["doc_id"], "content": np.add.reduceat(items, ends).view(np.int64),
-                                "bands": list(bands.view(np.int64)),
+                                "size": np.diff(np.r_[ends, len(items)]), "bands": list(bands.view(np.int64)),
                                 "brief": [s.tobytes() for s in (mixed(slots) >> np.uint64(56)).astype(np.uint8)]})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        signed, "doc_id long, content long, bands array<long>, brief binary")
+        signed, "doc_id long, content long, size long, bands array<long>, brief binary")
 
 
 def _items(docs: DataFrame) -> DataFrame:
@@ -158,21 +159,44 @@ def _verified(pairs: DataFrame, items: DataFrame, similarity: float) -> DataFram
     return both.select("a", "b", (shared >= similarity * (F.size("x") + F.size("y") - shared)).alias("alike"))
 
 
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """``members`` (band, hash, content, label, size) of buckets with several labels, once for each pair of blocks to compare.
+
+    ``block`` is a text's own block, ``left`` and ``right`` are the pair. Texts of a
+    large bucket's commonest label have blocks of their own, which are not compared
+    with each other: a few strangers in a crowd of copies cost in proportion to it.
+    """
+    weight = F.sum(F.ceil(F.col("size") / LONG)).alias("n")
+    buckets = (members.groupBy("band", "hash", "label").agg(weight).groupBy("band", "hash")
+               .agg(F.sum("n").alias("all"), F.max(F.struct("n", "label")).alias("main"), F.count("*").alias("labels")).where("labels > 1"))
+    large = F.col("all") > BLOCK
+    others = F.when(large, F.ceil((F.col("all") - F.col("main.n")) / BLOCK)).otherwise(1)
+    buckets = buckets.select("band", "hash", F.when(large, F.col("main.label")).alias("main"), others.alias("others"),
+                             F.when(large, F.ceil(F.col("main.n") / BLOCK)).otherwise(0).alias("mains"))
+    number, in_main = F.xxhash64("content"), F.col("label").eqNullSafe(F.col("main"))
+    block = F.when(in_main, F.col("others") + F.pmod(number, F.greatest("mains", F.lit(1)))).otherwise(F.pmod(number, "others"))
+    met = F.sequence(F.lit(0).cast("long"), F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains")) - 1)
+    return (members.join(buckets, ["band", "hash"]).select("band", "hash", "content", "label", block.alias("block"), F.explode(met).alias("met"))
+            .select("band", "hash", "content", "label", "block", F.least("block", "met").alias("left"), F.greatest("block", "met").alias("right")))
+
+
 def _linked_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
-    """Links (a, b) between texts of a block with different labels, as chains and not as all pairs.
+    """Links (a, b) between texts with different labels in each pair of blocks, as chains and not as all pairs.
 
     Short signatures choose the pairs; only an exact overlap of ``similarity`` links
     them, so that a pair is passed over only where true links join it already.
     """
     def linked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("content")
+        rows = rows.sort_values(["block", "content"])
         ids, brief = rows["content"].to_numpy(), np.stack([np.frombuffer(b, np.uint8) for b in rows["brief"]])
         items, group, links = list(rows["items"]), np.unique(rows["label"], return_inverse=True)[1], []
         codes = np.unique(np.concatenate(items), return_inverse=True)[1]
         items = np.split(codes, np.cumsum([len(x) for x in items])[:-1])
         held = np.zeros(codes.max() + 1, bool)
-        for i in range(1, len(ids)):
-            close = np.flatnonzero((brief[:i] == brief[i]).mean(axis=1) >= similarity - MARGIN)
+        within, left = key[2] == key[3], int((rows["block"] == key[2]).sum())
+        for i in range(0 if within else left, len(ids)):
+            end = i if within else left
+            close = np.flatnonzero((brief[:end] == brief[i]).mean(axis=1) >= similarity - MARGIN)
             held[items[i]] = True
             for j in close:
                 if group[i] != group[j]:
@@ -183,7 +207,7 @@ def _linked_in_blocks(members: DataFrame, similarity: float) -> DataFrame:
             held[items[i]] = False
         return pd.DataFrame(links, columns=["a", "b"])
 
-    return members.groupBy("band", "hash", "block").applyInPandas(linked, "a long, b long")
+    return members.groupBy("band", "hash", "left", "right").applyInPandas(linked, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -191,31 +215,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
     Two texts are linked when the multisets of their five-word shingles overlap by
     ``similarity`` (shared occurrences over all); classes are what links connect.
-    In each band bucket every text is compared with the bucket's first, then in blocks
-    with the others, except those that links join to it already. No bucket is cut short,
-    and its size costs in proportion. Equal texts are compared once. A text under
-    five words matches its equals only, null and blank texts each other. Rows that
+    In each band bucket every text is compared with the bucket's first, then with
+    the others, except those that links join to it already. Large buckets are split
+    into blocks, and each pair of blocks is compared: no bucket is cut short. Equal
+    texts are compared once. A text under five words matches its equals only, null
+    and blank texts each other. Rows that
     repeat a doc_id count each; rows without doc_id join equal texts only.
     """
     signed = stored(sign(docs), "signatures")
     texts = stored(signed.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
-                                                 F.first("brief").alias("brief")), "distinct-texts")
-    members = texts.select("content", F.posexplode("bands").alias("band", "hash"))
+                                                 F.first("brief").alias("brief"), F.first("size").alias("size")), "distinct-texts")
+    members = texts.select("content", "size", F.posexplode("bands").alias("band", "hash"))
     firsts = stored(members.groupBy("band", "hash").agg(F.min("content").alias("a"), F.max("content").alias("last"))
                     .where("a != last").drop("last"), "band-buckets")
     candidates = stored(members.join(firsts, ["band", "hash"]).where("content != a")
-                        .select("band", "hash", "a", F.col("content").alias("b")), "candidates")
+                        .select("band", "hash", "a", F.col("content").alias("b"), "size"), "candidates")
     wanted = candidates.select(F.explode(F.array("a", "b")).alias("content")).distinct().join(texts, "content").select("doc_id")
     items = stored(_items(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["content"]), "shingles")
     checked = stored(_verified(candidates, items, similarity), "checked-pairs")
     labels = connected(checked.where("alike").select("a", "b"))
     # Links to the first don't tell which others are alike: compare those that no links join yet.
-    rest = (candidates.select("band", "hash", F.col("b").alias("content")).join(labels.withColumnRenamed("node", "content"), "content", "left")
+    rest = (candidates.select("band", "hash", F.col("b").alias("content"), "size").join(labels.withColumnRenamed("node", "content"), "content", "left")
             .withColumn("label", F.coalesce("label", "content")))
-    crowds = rest.groupBy("band", "hash").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    rest = (rest.join(crowds, ["band", "hash"]).join(texts.select("content", "brief", "bands"), "content")
-            .withColumn("block", F.pmod(F.get("bands", (F.col("band") + 1) % BANDS), F.ceil(F.col("n") / BLOCK)))
-            .select("band", "hash", "block", "content", "label", "brief").join(items, "content"))
+    rest = _block_pairs(stored(rest, "labelled-candidates")).join(texts.select("content", "brief"), "content").join(items, "content")
     links = labels.select(F.col("node").alias("a"), F.col("label").alias("b")).unionByName(_linked_in_blocks(rest, similarity))
     labels = connected(links)
     classed = signed.select("doc_id", "content").join(labels, signed["content"] == labels["node"], "left").select(

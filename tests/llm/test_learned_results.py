@@ -88,6 +88,12 @@ def test_copies_alike_only_through_their_original_are_one_class(spark):
     assert found == expected and set(expected.values()) == {0}
 
 
+def test_large_buckets_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 10)
+    found, expected = compared_with_all_pairs(spark, family_with_twins() + copies_of_one_text())
+    assert found == expected
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 501), (7, 7)], "a long, b long")
     labels = {r.node: r.label for r in connected(links).collect()}
