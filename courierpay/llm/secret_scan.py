@@ -29,13 +29,19 @@ SECRET_NAMES = "token|secret|passw|pwd|api.?key|access.?key|private.?key|credent
 OTHER_NAMES = r"\b(sha[0-9]*|md5|hash|checksum|digest|commit|uuid|guid|isbn|version|example)\b"
 #: Published formats of keys: AWS access keys, GitHub, Slack and Stripe tokens.
 KEY_FORMATS = "^(AKIA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|xox[abprs]-[0-9A-Za-z-]{10,}|[sr]k_(live|test)_[0-9A-Za-z]{16,})$"
-VALUE = "([A-Za-z0-9+/_.@-]{16,}={0,2})[^A-Za-z0-9]*$"
+#: A long string with what stands between it and the one before. Equals signs end it as padding, unless a value follows them.
+VALUE = r"""\G(?s:(.*?))([A-Za-z0-9+/_.@-]{16,}(?:={1,2}(?!["']?[A-Za-z0-9+/_.@=-]))?)"""
+#: Marks between the fields of JSON, query strings and lists.
+FIELD_ENDS = "[,;&?{}|]"
 TRAINING_ROWS = 5_000
 MASK = "[secret]"
 
 
 def findings(docs: DataFrame, path: str = "source") -> DataFrame:
-    """One row per long string: doc_id, position (its word's number), value, before (what names it), path."""
+    """One row per long string: doc_id, position (its word's number), value, before (what names it), after, path.
+
+    A word can hold several, as in JSON without spaces; each has the name in its own field.
+    """
     words = F.split(text_of(docs), r"\s+")
     long_words = F.filter(F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("i"))),
                           lambda x: F.length(x["word"]) >= 16)
@@ -44,9 +50,13 @@ def findings(docs: DataFrame, path: str = "source") -> DataFrame:
                  x["i"].alias("position"), x["word"].alias("word"),
                  F.concat_ws(" ", F.get("words", x["i"] - 2), F.get("words", x["i"] - 1)).alias("prior"),
                  F.coalesce(F.get("words", x["i"] + 1), F.lit("")).alias("after")))).alias("f"))
-             .select("doc_id", "path", "f.*").withColumn("value", F.regexp_extract("word", VALUE, 1)).where("value != ''"))
-    name = F.expr("substr(word, 1, locate(value, word) - 1)")
-    return found.select("doc_id", "position", "value", F.concat_ws(" ", "prior", name).alias("before"), "after", "path")
+             .select("doc_id", "path", "f.*")
+             .withColumns({"gaps": F.regexp_extract_all("word", F.lit(VALUE), F.lit(1)), "values": F.regexp_extract_all("word", F.lit(VALUE), F.lit(2))}))
+    each = F.transform("values", lambda value, i: F.struct(
+        value.alias("value"), F.concat(F.when(i > 0, F.get("values", i - 1)).otherwise(""), F.get("gaps", i)).alias("lead")))
+    name = F.element_at(F.split("lead", FIELD_ENDS), -1)
+    return (found.select("doc_id", "position", "prior", "after", "path", F.explode(each).alias("v")).select("*", "v.*")
+            .select("doc_id", "position", "value", F.concat_ws(" ", "prior", name).alias("before"), "after", "path"))
 
 
 def _features(value: Column, before: Column, after: Column, path: Column) -> dict[str, Column]:

@@ -127,6 +127,17 @@ def test_credentials_are_told_from_other_long_strings(spark, sf001):
     assert masked == dict(rows) | {10_001: 'token = "[secret]" and more', 10_004: "password=[secret] next"}
 
 
+def test_every_long_string_of_a_word_is_a_finding(spark):
+    # The credentials are made up for the test.
+    key, github, plain = "AKIA" + "ABCDEFGH12345678", "ghp_" + "a1B2c3D4e5F6" * 3, "0123456789abcdef01"
+    texts = [f'{{"token":"{github}","user":"bob"}}', f"{key},region=us", f"https://host/?key={plain}&x=1&auth_token_of_user={github}&y=2",
+             f"{key},{github};{plain}==,end", f'"secret_access_key_1":"{plain}=="}}']
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.value): r.before.strip() for r in secret_scan.findings(docs).collect()}
+    assert found == {(0, github): '"token":"', (1, key): "", (2, plain): "key=", (2, "auth_token_of_user"): "", (2, github): "auth_token_of_user=",
+                     (3, key): "", (3, github): "", (3, plain + "=="): "", (4, "secret_access_key_1"): '"', (4, plain + "=="): 'secret_access_key_1":"'}
+
+
 def test_secret_scan_without_examples(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.scan(none).count() == 0
