@@ -29,9 +29,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near duplicates."""
-    classes = near_dedup.near_duplicates(docs)
-    return docs.join(classes.where("doc_id = class_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of each class of near duplicates: that of the smallest doc_id, or any where none has one."""
+    key = F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("none")), "text")
+    keyed = docs.select(key.alias("row_key"), "doc_id", "text")
+    classes = near_dedup.near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))["row_key"]
+    kept = classes.distinct().join(keyed.select("row_key", "doc_id").distinct(), "row_key").groupBy("class_id").agg(first.alias("row_key")).select("row_key")
+    return docs.withColumn("row_key", key).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -143,6 +143,15 @@ def test_secret_scan_without_examples(spark):
     assert secret_scan.scan(none).count() == 0
 
 
+def test_pipeline_keeps_documents_without_doc_id(spark, sf001):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, "a text of its own without a number"), (None, "another one that resembles nothing else"), (None, "twice the same text here"),
+            (None, "twice the same text here"), (7, " ".join(words)), (3, " ".join(words[1:])), (None, " ".join(words[:-1])), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf001).collect()]
+    assert sorted(kept, key=repr) == sorted([rows[0], rows[1], rows[2], rows[5], rows[7]], key=repr)
+
+
 def test_pipeline_stages_keep_clean_documents(spark, sf001):
     docs = documents(spark, sf001)
     counts = [docs.count()]
