@@ -79,8 +79,8 @@ def test_twins_are_found_in_a_family_of_similar_texts(spark):
 
 def copies_of_one_text():
     # Each copy is 0.86 like the original, but two copies are only about 0.74 alike.
-    base = [f"v{i}" for i in range(400)]
-    return [base, *(edited(base, {(n + 11 * k * k) % 66 * 6 for k in range(6)}, n) for n in range(200))]
+    rng, base = np.random.default_rng(12), [f"v{i}" for i in range(400)]
+    return [base, *(edited(base, set((rng.choice(66, 6, replace=False) * 6).tolist()), n) for n in range(200))]
 
 
 def test_copies_alike_only_through_their_original_are_one_class(spark):
