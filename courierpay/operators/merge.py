@@ -1,76 +1,63 @@
 """Upserts into Parquet tables with stable surrogate ids.
 
-Parquet has no MERGE, so a merge is a plan: target rows joined to the
-source on the key, matched rows taking the source's columns, and source rows
-with no match appended with new ids. Nothing is deleted and matched rows
-keep their id.
-
-New ids are ``max(existing id) + position`` where positions are dense and
-deterministic without a global sort: rows are hashed into a fixed number of
-buckets, numbered within their bucket by the natural key, and each bucket is
-offset by the counts of the buckets before it. The offsets table has one row
-per bucket, so broadcasting it is bounded by the bucket count, not the data.
-A rerun over the same inputs gives the same ids, which is what makes a
-restarted load leave exactly what a clean one leaves.
+Parquet has no MERGE, so a merge is a plan: the table joined to the incoming rows,
+whose values matched rows take, and the unmatched incoming rows added with new ids.
+Nothing is deleted and matched rows keep their id. A small batch is broadcast, so
+that the table itself is not moved for the join.
+
+New ids rise in an order the caller gives, without a sort in one task: the rows
+are spread over tasks by ranges of that order, numbered in each, and every range
+starts where the one before it ends. A rerun over the same rows gives the same ids.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+# Spark numbers the rows of each task from (task << 33).
+TASK_BITS = 33
 
 
-def assign_ids(rows: DataFrame, order_by: Sequence[str | Column], existing_ids: DataFrame,
-               id_col: str = "id", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``id_col`` = max(existing) + 1, + 2, ... to ``rows``, unique and deterministic.
+def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``rows`` with ``place``, which rises in ``order`` (a total order on the rows).
 
-    ``order_by`` must be a total order on ``rows`` (typically the natural key).
-    ``existing_ids`` is a one-column DataFrame of ids already taken.
+    Places hold for one evaluation only: store the result before :func:`numbered`.
     """
-    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)))
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    seed = existing_ids.agg(F.coalesce(F.max(F.col(existing_ids.columns[0])), F.lit(0))
-                            .cast("long").alias("_n")).select(F.lit(-1).cast("long").alias("_bucket"), "_n")
-    # At most buckets + 1 rows: a running sum over them is a bounded single-task window.
-    running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.unionByName(seed)
-               .withColumn("_start", F.coalesce(F.sum("_n").over(running), F.lit(0)))
-               .where(F.col("_bucket") >= 0)
-               .select("_bucket", "_start"))
-    return (local.join(F.broadcast(offsets), "_bucket")
-            .withColumn(id_col, (F.col("_start") + F.col("_local")).cast("long"))
-            .drop("_bucket", "_local", "_start"))
-
-
-def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
-           update_cols: Sequence[str], order_by: Sequence[str | Column] | None = None,
-           id_col: str = "id", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Merge ``source`` (one row per key) into ``target``; return the whole new table.
-
-    Matched target rows keep every column except ``update_cols``, which take
-    the source values (NULLs included: a marker column, not ``coalesce``,
-    tells a match). Unmatched target rows stay as they are. Unmatched source
-    rows are appended with new ids above every existing id; their columns
-    that the source lacks are NULL.
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+
+
+def numbered(placed: DataFrame, above: int, id_col: str = "id") -> DataFrame:
+    """Turn the stored places of :func:`in_order` into ids ``above`` + 1, + 2, ..."""
+    task = F.shiftright("place", TASK_BITS)
+    counts = placed.groupBy(task.alias("task")).agg(F.count("*").alias("n"))
+    # One row for each task that sorted rows.
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("task", (F.coalesce(F.sum("n").over(before), F.lit(0)) + above + 1).alias("start"))
+    within = F.col("place") - F.shiftleft(F.col("task"), TASK_BITS)
+    return (placed.withColumn("task", task).join(F.broadcast(starts), "task")
+            .withColumn(id_col, (F.col("start") + within).cast("long")).drop("task", "start", "place"))
+
+
+def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``source`` whose key ``target`` lacks."""
+    return source.join(target.select(*keys), list(keys), "left_anti")
+
+
+def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], values: Sequence[str], fresh: DataFrame | None = None) -> DataFrame:
+    """Merge ``source`` (one row per key) into ``target``; returns the whole new table.
+
+    Matched rows of ``target`` take ``values`` from the source, nulls included,
+    and keep every other column. Unmatched ones stay as they are. ``fresh`` holds
+    the source's :func:`unmatched` rows with their ids (by default without); they
+    are added with the columns they have and null in the others.
     """
-    keys = list(keys)
-    update_cols = list(update_cols)
-    columns = target.columns
-    incoming = source.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in update_cols],
-                             F.lit(True).alias("_matched"))
-    kept = target.join(incoming, keys, "left").select(
-        *[F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-          if c in update_cols else F.col(c) for c in columns])
-    fresh = source.join(target.select(*keys), keys, "left_anti")
-    fresh = assign_ids(fresh, order_by or keys, target.select(id_col), id_col, buckets)
-    fresh = fresh.select(*[F.col(c) if c in fresh.columns else F.lit(None).alias(c)
-                           for c in columns])
-    return kept.unionByName(fresh.select(*[F.col(c).cast(target.schema[c].dataType)
-                                           for c in columns]))
+    fresh = unmatched(source, target, keys) if fresh is None else fresh
+    new = source.select(*keys, F.struct(F.lit(True).alias("row"), *values).alias("new"))
+    kept = target.join(new, list(keys), "left").select(
+        *(F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).cast(target.schema[c].dataType).alias(c) if c in values else F.col(c)
+          for c in target.columns))
+    return kept.unionByName(fresh.select(
+        *((F.col(c) if c in fresh.columns else F.lit(None)).cast(target.schema[c].dataType).alias(c) for c in target.columns)))

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courierpay.plans.extract import DEFAULT_LOAD_TS, extract
+from courierpay.plans.extract import DEFAULT_LOAD_TS, ENDPOINTS, extract
 from courierpay.plans.ledger import compute_ledger
 from courierpay.plans.ledger_merge import LEDGER_ORDER, store_merged
 from courierpay.plans.loads import INITIAL_MARK, courier_load, delivery_load
@@ -30,19 +32,22 @@ class CycleStopped(RuntimeError):
 
 
 def run_cycle(spark: SparkSession, source: str, root: str,
-              load_ts: dt.datetime = DEFAULT_LOAD_TS, stop_before_state: bool = False) -> DataFrame:
+              load_ts: dt.datetime = DEFAULT_LOAD_TS, stop_before_state: bool = False,
+              feed: Callable[[str], DataFrame] | None = None) -> DataFrame:
     """Run one cycle against the store at ``root`` (seeded from the tables at ``source``).
 
-    A cycle that is committed already changes nothing. Returns the stored
-    ledger; the store also keeps the reports of pending and rejected rows.
+    ``feed`` returns the records an endpoint serves now; without it they come
+    from the captured pages. A cycle changes nothing if it or a later one is
+    committed already. Returns the stored ledger; the store also keeps the reports
+    of pending and rejected rows.
     """
     store = TableStore(spark, root)
     base = Warehouse.at(spark, source)
     name = load_ts.strftime("%Y%m%dT%H%M%S%f")
-    if not store.has(name):
-        run = Run(store, name, base)
-        extract(run, "/couriers", load_ts)
-        extract(run, "/deliveries", load_ts)
+    if store.newest().latest.get("cycle", "") < name:
+        run = Run(store, name, base, kind="cycle")
+        for endpoint in ENDPOINTS:
+            extract(run, endpoint, load_ts, feed and feed(endpoint))
         courier_load(run)
         delivery_load(run)
         store_merged(run, compute_ledger(run.tables))

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierpay.functions import payload as pl
-from courierpay.operators.merge import upsert
 from courierpay.plans.ledger import REPORTING_CUTOFF
 from courierpay.plans.staging import version_order
 from courierpay.schemas import WF_COURIER_EXTRACT, WF_DELIVERY_EXTRACT
@@ -129,21 +128,25 @@ def feed_staging_diff(spark: SparkSession, source: str) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
-def stage_records(stg: DataFrame, records: DataFrame, load_ts: dt.datetime) -> DataFrame:
-    """The staging table after merging feed records into it, all stamped with one load time."""
+def stage_records(run: Run, table: str, records: DataFrame, load_ts: dt.datetime) -> DataFrame:
+    """Merge feed records into a staging table, all stamped with one load time; new texts get ids in feed order."""
     texts = (records.groupBy("object_value")
              .agg(F.min(F.struct("source_shard", "position")).alias("first"))
              .select("object_value", F.col("first.source_shard").alias("shard"),
                      F.col("first.position").alias("position"),
                      pl.wall_time(load_ts).alias("update_ts")))
-    return upsert(stg, texts, ["object_value"], ["update_ts"], order_by=["shard", "position", "object_value"])
+    return run.merge(table, texts, ["object_value"], ["update_ts"], ["shard", "position", "object_value"])
 
 
-def extract(run: Run, endpoint: str, load_ts: dt.datetime) -> DataFrame:
-    """Merge one endpoint's snapshot into its staging table; store it and then the feed offset."""
+def extract(run: Run, endpoint: str, load_ts: dt.datetime, served: DataFrame | None = None) -> DataFrame:
+    """Merge one endpoint's records into its staging table; store it and then the feed offset.
+
+    The records are those ``served`` (as a feed reader returns them), by default
+    the latest captured snapshot.
+    """
     table, _, workflow_key = ENDPOINTS[endpoint]
-    records = run.put("_records", snapshot(run.tables.table("feed_pages"), endpoint))
-    staged = run.put(table, stage_records(run.tables.table(table), records, load_ts))
+    records = run.put("_records", snapshot(run.tables.table("feed_pages"), endpoint) if served is None else served)
+    staged = stage_records(run, table, records, load_ts)
     run.put("srv_wf_settings", offset_state(run.tables.table("srv_wf_settings"), records, workflow_key))
     return staged
 

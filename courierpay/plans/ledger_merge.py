@@ -11,10 +11,9 @@ some months rewrites only those partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from courierpay.operators.merge import upsert
 from courierpay.plans.ledger import compute_ledger
 from courierpay.plans.loads import delivery_load
 from courierpay.schemas import LEDGER_KEY, LEDGER_MEASURES
@@ -31,37 +30,18 @@ class NegativeAmountError(ValueError):
     """A computed ledger amount is negative; nothing is written."""
 
 
-def merge_ledger(stored: DataFrame, computed: DataFrame) -> DataFrame:
-    """The whole new ledger after merging ``computed`` rows into ``stored``."""
-    merged = upsert(stored, computed, LEDGER_KEY, LEDGER_MEASURES,
-                    order_by=["settlement_year", "settlement_month", "courier_id"])
-    return merged.select(*LEDGER_ORDER)
+def store_merged(run: Run, fresh: DataFrame) -> DataFrame:
+    """Merge freshly computed rows into the run's ledger, unless an amount is negative; writes only their months.
 
-
-def negative_amounts(computed: DataFrame) -> DataFrame:
-    """Computed rows with a negative amount (checked before the ledger is written)."""
-    cond = F.lit(False)
-    for c in AMOUNTS:
-        cond = cond | (F.col(c) < 0)
-    return computed.where(cond)
-
-
-def check_amounts(computed: DataFrame) -> None:
-    bad = negative_amounts(computed).limit(1).collect()
-    if bad:
-        raise NegativeAmountError(f"negative ledger amount in {bad[0].asDict()}")
-
-
-def store_merged(run: Run, fresh: DataFrame, months: DataFrame | None = None) -> DataFrame:
-    """Merge freshly computed rows into the run's ledger, unless an amount is negative.
-
-    With ``months`` only those settlement months are written.
+    The negative amounts are counted while the rows are stored.
     """
-    fresh = run.put("_fresh_ledger", fresh)
-    check_amounts(fresh)
-    merged = merge_ledger(run.tables.table("dm_courier_ledger"), fresh)
-    stored = run.put("dm_courier_ledger", merged) if months is None else run.put_months("dm_courier_ledger", merged, months)
-    return stored.select(*LEDGER_ORDER)
+    found = Observation()
+    counts = [F.count(F.when(F.col(amount) < 0, 1)).alias(amount) for amount in AMOUNTS]
+    fresh = run.put("_fresh_ledger", fresh.observe(found, *counts))
+    negative = {amount: n for amount, n in found.get.items() if n}
+    if negative:
+        raise NegativeAmountError(f"ledger rows with negative amounts: {negative}")
+    return run.merge("dm_courier_ledger", fresh, LEDGER_KEY, LEDGER_MEASURES, ["settlement_year", "settlement_month", "courier_id"]).select(*LEDGER_ORDER)
 
 
 def update_courier_ledger(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -77,8 +57,7 @@ def recompute_ledger_month(spark: SparkSession, source: str, year: int = 2025, m
     """Recompute one settlement month and write only that month; returns the whole ledger."""
     run = start_run(spark, source, "recompute_ledger_month", root)
     chosen = (F.col("settlement_year") == year) & (F.col("settlement_month") == month)
-    months = spark.range(1).select(F.lit(year).alias("settlement_year"), F.lit(month).alias("settlement_month"))
-    ledger = store_merged(run, compute_ledger(run.tables, only=chosen), months)
+    ledger = store_merged(run, compute_ledger(run.tables, only=chosen))
     run.commit()
     return ledger
 
@@ -129,20 +108,20 @@ def touched_keys(wh: Warehouse, old: DataFrame, new: DataFrame) -> DataFrame:
             .select("courier_id", "settlement_year", "settlement_month").distinct())
 
 
-def refresh_touched(run: Run, before: DataFrame, given: DataFrame | None = None) -> DataFrame:
-    """Recompute the courier-months whose deliveries differ from ``before``; write only their months.
+def refresh_touched(run: Run, before: DataFrame, after: DataFrame, given: DataFrame | None = None) -> DataFrame:
+    """Recompute the courier-months whose deliveries differ between ``before`` and ``after``; write only their months.
 
     A touched courier-month with no order left keeps its row, or gets back the
     one it has in ``given``, the ledger as it was before a series of refreshes.
     """
-    keys = run.put("_touched", touched_keys(run.tables, before, run.tables.table("dm_deliveries")))
+    keys = run.put("_touched", touched_keys(run.tables, before, after))
     fresh = run.put("_fresh_touched", compute_ledger(run.tables, only=keys))
     if given is not None:
         emptied = keys.withColumn("courier_id", F.col("courier_id").cast("string")).join(fresh, LEDGER_KEY, "left_anti")
-        ledger = run.tables.table("dm_courier_ledger")
-        run.put_months("dm_courier_ledger", ledger.join(emptied, LEDGER_KEY, "left_anti").select(*LEDGER_ORDER).unionByName(
-            given.join(emptied, LEDGER_KEY, "left_semi").select(*LEDGER_ORDER)), emptied)
-    return store_merged(run, fresh, keys)
+        months = run.touched("dm_courier_ledger", emptied)
+        stays = run.parts("dm_courier_ledger", months).join(emptied, LEDGER_KEY, "left_anti").select(*LEDGER_ORDER)
+        run.put_parts("dm_courier_ledger", stays.unionByName(given.join(emptied, LEDGER_KEY, "left_semi").select(*LEDGER_ORDER)), months)
+    return store_merged(run, fresh)
 
 
 def incremental_ledger_refresh(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
@@ -150,6 +129,6 @@ def incremental_ledger_refresh(spark: SparkSession, source: str, root: str | Non
     run = start_run(spark, source, "incremental_ledger_refresh", root)
     before = run.tables.table("dm_deliveries")
     delivery_load(run)
-    ledger = refresh_touched(run, before)
+    ledger = refresh_touched(run, before, run.tables.table("dm_deliveries"))
     run.commit()
     return ledger

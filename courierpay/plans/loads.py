@@ -3,7 +3,7 @@
 Each load reads its mark (the load time of the staging rows it has already
 seen) from the load-state table, selects the staging rows strictly newer,
 reads their payloads once, picks one winner per key by greatest (update_ts,
-staging id), checks it and upserts it. It stores the new table, the rows that
+staging id), checks it and merges it. It stores the new table, the rows that
 could not load (pending: a key the warehouse does not have yet; rejected: a
 broken rule) and last the mark, moved to the latest staging load time.
 """
@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierpay.functions import payload as pl
-from courierpay.operators.merge import upsert
 from courierpay.plans.staging import (advanced_marks, parsed_couriers, typed_deliveries,
                                       version_order)
 from courierpay.schemas import WF_COURIER_LOAD, WF_DELIVERY_LOAD
@@ -59,7 +58,7 @@ def courier_load(run: Run) -> DataFrame:
             .unionByName(rows.where(~F.col("readable") | F.col("courier_key").isNull())
                          .select("id", F.lit(None).cast("string").alias("key"), F.lit("unreadable").alias("rule"))))
     good = winners.where(F.col("courier_name").isNotNull()).select("courier_id", "courier_name")
-    table = run.put("dm_couriers", upsert(run.tables.table("dm_couriers"), good, ["courier_id"], ["courier_name"]))
+    table = run.merge("dm_couriers", good, ["courier_id"], ["courier_name"], ["courier_id"])
     stamps = stg.select("update_ts")
     run.put("srv_wf_settings", _only(advanced_marks(settings, stamps, stamps.limit(0)), settings, WF_COURIER_LOAD))
     return table
@@ -98,7 +97,7 @@ def delivery_load(run: Run, retry_keys: DataFrame | None = None) -> DataFrame:
     run.put("pending_deliveries", pending_rows(rows))
     run.put("rejected_deliveries", rejected.unionByName(rows.where(F.array_contains("problems", "unreadable")).select(
         "id", F.lit(None).cast("long").alias("order_id"), F.lit("unreadable").alias("rule"))))
-    table = run.put("dm_deliveries", upsert(run.tables.table("dm_deliveries"), good, ["order_id"], DELIVERY_VALUES))
+    table = run.merge("dm_deliveries", good, ["order_id"], DELIVERY_VALUES, ["order_id"])
     stamps = stg.select("update_ts")
     run.put("srv_wf_settings", _only(advanced_marks(settings, stamps.limit(0), stamps), settings, WF_DELIVERY_LOAD))
     return table

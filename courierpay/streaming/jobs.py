@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courierpay.functions.payload import wall_time
-from courierpay.operators.merge import assign_ids
 from courierpay.plans.extract import DEFAULT_LOAD_TS, ENDPOINTS, stage_records
 from courierpay.plans.ledger import compute_ledger
 from courierpay.plans.ledger_merge import LEDGER_ORDER, refresh_touched, store_merged
@@ -19,7 +18,7 @@ from courierpay.plans.staging import advanced_marks, typed_deliveries
 from courierpay.schemas import WF_DELIVERY_LOAD, schema
 from courierpay.session import scratch_dir
 from courierpay.sources.captured import latest_pages, records_of, success_pages
-from courierpay.sources.store import Run, TableStore
+from courierpay.sources.store import Run, TableStore, part_name
 from courierpay.sources.warehouse import Warehouse
 
 
@@ -47,8 +46,7 @@ def feed_to_staging(spark: SparkSession, pages_path: str, base: Warehouse, root:
         run = Run(store, f"batch{batch_id:08d}", base)
         records = run.put("_records", records_of(latest_pages(success_pages(batch))))
         for endpoint, (table, _, _) in ENDPOINTS.items():
-            run.put(table, stage_records(run.tables.table(table), records.where(F.col("endpoint") == endpoint),
-                                         batch_load_time(start, batch_id)))
+            stage_records(run, table, records.where(F.col("endpoint") == endpoint), batch_load_time(start, batch_id))
         run.commit()
 
     return (pages.writeStream.foreachBatch(merge)
@@ -98,23 +96,22 @@ def deliveries_to_detail(spark: SparkSession, stg_path: str, base: Warehouse, ro
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         run = Run(store, f"batch{batch_id:08d}", base)
-        before = run.tables.table("dm_deliveries")
-        seen = winning_deliveries(resolve_keys(run.tables, typed_deliveries(batch))).join(
-            original.select("order_id", "id"), "order_id", "left")
-        if "delivery_versions" in run.committed:
-            seen = seen.unionByName(run.tables.table("delivery_versions"))
-        versions = run.put("_versions", seen.groupBy("order_id").agg(
+        seen = run.put("_seen", winning_deliveries(resolve_keys(run.tables, typed_deliveries(batch))))
+        parts = run.touched("dm_deliveries", seen)
+        before = run.parts("dm_deliveries", parts)
+        given = original.where(part_name("dm_deliveries", run.versions["dm_deliveries"].buckets).isin(parts))
+        known = run.parts("delivery_versions", parts).unionByName(seen.join(given.select("order_id", "id"), "order_id", "left"))
+        versions = run.put("_versions", known.groupBy("order_id").agg(
             F.max_by(F.struct(*VERSION), F.struct("update_ts", "staging_id")).alias("v"), F.max("id").alias("id"))
             .select("order_id", "v.*", "id"))
         valid = F.size(broken_rules()) == 0
         unnumbered = valid & F.col("id").isNull()
-        numbered = assign_ids(versions.where(unnumbered).drop("id"), ["order_id"],
-                              original.select("id").unionByName(versions.select("id")))
-        versions = run.put("delivery_versions", versions.where(~unnumbered).unionByName(numbered))
-        loaded = versions.where(valid).select(*original.columns)
-        run.put("dm_deliveries", original.join(loaded, "order_id", "left_anti").select(*original.columns).unionByName(loaded))
-        if keep_ledger and "dm_courier_ledger" in run.committed:
-            refresh_touched(run, before, given=base.table("dm_courier_ledger"))
+        fresh = run.numbered("dm_deliveries", versions.where(unnumbered).drop("id"), ["order_id"])
+        run.put_parts("delivery_versions", versions.where(~unnumbered).unionByName(fresh), parts)
+        loaded = run.parts("delivery_versions", parts).where(valid).select(*original.columns)
+        run.put_parts("dm_deliveries", given.join(loaded, "order_id", "left_anti").select(*original.columns).unionByName(loaded), parts)
+        if keep_ledger and "dm_courier_ledger" in run.start.tables:
+            refresh_touched(run, before, run.parts("dm_deliveries", parts), given=base.table("dm_courier_ledger"))
         elif keep_ledger:
             store_merged(run, compute_ledger(run.tables))
         run.commit()

@@ -18,17 +18,18 @@ def rows(df):
     return sorted(map(str, df.collect()))
 
 
-def tables(spark, root):
+def tables(spark, source, root):
     store = TableStore(spark, root)
-    return {name: rows(store.read(name, paths)) for name, paths in store.committed().items()}
+    current = store.current(Warehouse.at(spark, source))
+    return {name: rows(current.table(name)) for name in store.newest().tables}
 
 
 def test_a_finished_cycle_run_again_changes_nothing(spark, sf0001, tmp_path):
     root = str(tmp_path)
     run_cycle(spark, sf0001, root, DEFAULT_LOAD_TS)
-    before = tables(spark, root)
+    before = tables(spark, sf0001, root)
     run_cycle(spark, sf0001, root, DEFAULT_LOAD_TS)
-    assert before["stg_couriers"] and tables(spark, root) == before
+    assert before["stg_couriers"] and tables(spark, sf0001, root) == before
 
 
 def test_a_replayed_feed_batch_changes_nothing(spark, sf0001, tmp_path):

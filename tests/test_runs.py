@@ -6,8 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from courierpay.operators.merge import upsert
 from courierpay.plans import cycle, ledger_merge, loads
 from courierpay.plans.extract import extract_couriers, extract_deliveries
+from courierpay.schemas import LEDGER_KEY, LEDGER_MEASURES
 from courierpay.sources.store import TableStore
 from courierpay.sources.warehouse import Warehouse
 from courierpay.streaming import jobs as streams
@@ -35,10 +37,10 @@ def test_stream_ledger_equals_ledger_on_final_deliveries(spark, sf0001):
     root = fresh_root()
     got = streams.stream_courier_ledger(spark, sf0001, root=root)
     wh = TableStore(spark, root).current(Warehouse.at(spark, sf0001))
-    expected = ledger_merge.merge_ledger(
+    expected = upsert(
         Warehouse.at(spark, sf0001).table("dm_courier_ledger"),
         ledger_merge.compute_ledger(Warehouse.at(spark, sf0001).replace(
-            dm_deliveries=wh.table("dm_deliveries"))))
+            dm_deliveries=wh.table("dm_deliveries"))), LEDGER_KEY, LEDGER_MEASURES)
     assert as_set(got, LEDGER_VALUES) == as_set(expected, LEDGER_VALUES)
 
 

@@ -9,8 +9,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from courierpay.operators.merge import upsert
 from courierpay.plans import cycle, extract, ledger, ledger_merge, loads, staging
-from courierpay.schemas import WF_COURIER_EXTRACT, WF_COURIER_LOAD, WF_DELIVERY_LOAD, schema
+from courierpay.schemas import LEDGER_KEY, LEDGER_MEASURES, WF_COURIER_EXTRACT, WF_COURIER_LOAD, WF_DELIVERY_LOAD, schema
 from courierpay.sources.store import TableStore
 from courierpay.sources.warehouse import Warehouse
 from courierpay.streaming.jobs import deliveries_to_detail
@@ -97,10 +98,9 @@ def test_a_stream_in_several_batches_ends_like_one_load(spark, sf0001, tmp_path)
         query.stop()
     store = TableStore(spark, root)
     ids = defaultdict(set)
-    versions = [r.path for r in store._commits() if r.table == "dm_deliveries"]
-    assert len(set(versions)) == 3
-    for path in set(versions):
-        for r in store.read("dm_deliveries", [path]).collect():
+    assert store.newest().number == 3
+    for n in range(1, 4):
+        for r in store.current(base, store.commit_at(n)).table("dm_deliveries").collect():
             ids[r.order_id].add(r.id)
     assert all(len(found) == 1 for found in ids.values())
     assert len(set().union(*ids.values())) == len(ids)
@@ -111,7 +111,7 @@ def test_a_stream_in_several_batches_ends_like_one_load(spark, sf0001, tmp_path)
     final = store.current(base)
     values = ["order_id", *loads.DELIVERY_VALUES]
     assert rows(final.table("dm_deliveries", *values)) == rows(expected.select(*values))
-    merged = ledger_merge.merge_ledger(base.table("dm_courier_ledger"), ledger.compute_ledger(final))
+    merged = upsert(base.table("dm_courier_ledger"), ledger.compute_ledger(final), LEDGER_KEY, LEDGER_MEASURES)
     got = final.table("dm_courier_ledger", *ledger_merge.LEDGER_ORDER)
     assert rows(got.drop("id")) == rows(merged.drop("id"))
     assert got.select("id").distinct().count() == got.count()
