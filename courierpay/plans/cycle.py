@@ -18,14 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierpay.plans.extract import DEFAULT_LOAD_TS, ENDPOINTS, extract
-from courierpay.plans.ledger import compute_ledger
+from courierpay.plans.ledger import REPORTING_CUTOFF, compute_ledger
 from courierpay.plans.ledger_merge import LEDGER_ORDER, store_merged
 from courierpay.plans.loads import INITIAL_MARK, courier_load, delivery_load
 from courierpay.schemas import LEDGER_MEASURES, WF_COURIER_LOAD, WF_DELIVERY_LOAD, schema
 from courierpay.session import scratch_dir
-from courierpay.sources.store import Run, TableStore
+from courierpay.sources.live import live_feed_read
+from courierpay.sources.store import Run, TableStore, run_until_stored
 from courierpay.sources.warehouse import Warehouse
 
+# Load time of the cycle after the one that read the captured pages.
+LIVE_LOAD_TS = DEFAULT_LOAD_TS + dt.timedelta(minutes=15)
+
 
 class CycleStopped(RuntimeError):
     """Raised when a cycle is told to stop after its data writes, before its state."""
@@ -92,3 +96,47 @@ def rebuild_from_staging(spark: SparkSession, source: str, root: str | None = No
     run.commit()
     return ledger.join(couriers, "courier_id").select(
         "courier_key", "courier_name", "settlement_year", "settlement_month", *LEDGER_MEASURES)
+
+
+def keyed_ledger(wh: Warehouse) -> DataFrame:
+    """The stored ledger with the feed's courier keys; a courier the dimension lacks keeps its id."""
+    couriers = wh.table("dm_couriers").select(F.col("id").cast("string").alias("courier_id"), F.col("courier_id").alias("known_key"))
+    return wh.table("dm_courier_ledger").join(couriers, "courier_id", "left").select(
+        F.coalesce("known_key", "courier_id").alias("courier_key"), "courier_name", "settlement_year", "settlement_month", *LEDGER_MEASURES)
+
+
+def live_refresh_cycles(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """The ledger after a cycle from the captured pages and the next one from the live feed, which is then repeated.
+
+    The second cycle builds on all that the first stored, marks included; its
+    repetition finds it committed and changes nothing.
+    """
+    root = root or scratch_dir(spark, "live_refresh_cycles")
+    run_cycle(spark, source, root)
+    served = live_feed_read(spark, source)
+    for _ in range(2):
+        run_cycle(spark, source, root, LIVE_LOAD_TS, feed=lambda endpoint: served.where(F.col("endpoint") == endpoint))
+    return keyed_ledger(TableStore(spark, root).current(Warehouse.at(spark, source)))
+
+
+def backfill(run: Run) -> DataFrame:
+    """Merge the ledger of all settlement months before that of the reporting cutoff into the stored one."""
+    month = F.col("settlement_year") * 12 + F.col("settlement_month")
+    return store_merged(run, compute_ledger(run.tables, since=None, only=month < REPORTING_CUTOFF.year * 12 + REPORTING_CUTOFF.month))
+
+
+def backfill_during_cycle(spark: SparkSession, source: str, root: str | None = None) -> DataFrame:
+    """The ledger after a backfill during which a scheduled cycle stores its results.
+
+    The backfill's first commit is refused, as it was computed on what the cycle
+    has replaced; it is done again on the cycle's tables, so neither undoes the other.
+    """
+    root = root or scratch_dir(spark, "backfill_during_cycle")
+    store, base = TableStore(spark, root), Warehouse.at(spark, source)
+
+    def work(run: Run) -> None:
+        backfill(run)
+        run_cycle(spark, source, root)  # the first time it is due, later it is committed already
+
+    run_until_stored(lambda: Run(store, "backfill", base), work)
+    return keyed_ledger(store.current(base))

@@ -169,6 +169,11 @@ class Run:
             self.working += [f"{self.store.root}/{table}/{path}" for path in parts.values()]
         return self._take(table, Version(parts, True, buckets))
 
+    def add_part(self, table: str, part: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` as the part ``part`` of a table whose parts are named by its writer."""
+        version = self.versions.get(table, Version())
+        return self._take(table, replace(version, parts={**version.parts, part: self.store.write(self.name, table, df)[""]}))
+
     def put_parts(self, table: str, df: DataFrame, touched: Iterable[str]) -> DataFrame:
         """Store ``df`` as the parts ``touched`` of the table; all others stay as they are."""
         before = self._version(table)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from courierpay.functions.payload import wall_time
+from courierpay.plans.cycle import LIVE_LOAD_TS, keyed_ledger, run_cycle
 from courierpay.plans.extract import DEFAULT_LOAD_TS, ENDPOINTS, stage_records
 from courierpay.plans.ledger import compute_ledger
 from courierpay.plans.ledger_merge import LEDGER_ORDER, refresh_touched, store_merged
@@ -18,6 +19,7 @@ from courierpay.plans.staging import advanced_marks, typed_deliveries
 from courierpay.schemas import WF_DELIVERY_LOAD, schema
 from courierpay.session import scratch_dir
 from courierpay.sources.captured import latest_pages, records_of, success_pages
+from courierpay.sources.live import Transport, feeds_of, mirror_transport, open_feeds, ranges_of, read_ranges, records_in
 from courierpay.sources.store import Run, TableStore, part_name
 from courierpay.sources.warehouse import Warehouse
 
@@ -147,3 +149,41 @@ def stream_courier_ledger(spark: SparkSession, source: str, root: str | None = N
     root = root or scratch_dir(spark, "stream_courier_ledger")
     wh = _drain(spark, source, root, keep_ledger=True)
     return wh.table("dm_courier_ledger").select(*LEDGER_ORDER)
+
+
+def follow_feeds(spark: SparkSession, feeds: list[tuple[int, str]], transport: Transport, source: str, root: str,
+                 load_ts: dt.datetime = LIVE_LOAD_TS, ranges: int = 1024) -> StreamingQuery:
+    """Start a stream that reads the next ``ranges`` offset ranges of every feed and ends.
+
+    The stream's position is the number of the next range; Spark keeps it in the
+    checkpoint, so the query can be started again and again and goes on where it
+    stopped. Each batch stores the answers it got. The one that reaches the last
+    feed's end refreshes the warehouse from all of them, so the result doesn't
+    depend on how they were cut into batches. A batch that is delivered again
+    replaces its answers. Each ``load_ts`` is a new look at the feeds from their start.
+    """
+    base, store = Warehouse.at(spark, source), TableStore(spark, root)
+    table = f"served_{load_ts:%Y%m%dT%H%M%S}"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        run = Run(store, f"range{batch_id:08d}", base)
+        numbers = batch.select(F.col("value").alias("number"))
+        answers = run.add_part(table, f"batch={batch_id}", read_ranges(ranges_of(numbers, feeds), transport))
+        run.commit()
+        if not open_feeds(answers, feeds):
+            records = records_in(answers)
+            run_cycle(spark, source, root, load_ts, feed=lambda endpoint: records.where(F.col("endpoint") == endpoint))
+
+    numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", ranges).load()
+    return (numbers.writeStream.foreachBatch(land).trigger(availableNow=True)
+            .option("checkpointLocation", f"{root}/_checkpoint-{table}").start())
+
+
+def stream_live_refresh(spark: SparkSession, source: str, root: str | None = None, ranges: int = 1024) -> DataFrame:
+    """The stored ledger, with the feed's courier keys, after following the mirrored live feed to its end."""
+    root = root or scratch_dir(spark, "stream_live_refresh")
+    pages = Warehouse.at(spark, source).table("live_feed")
+    feeds, transport, store = feeds_of(pages), mirror_transport(pages), TableStore(spark, root)
+    while feeds and "cycle" not in store.newest().latest:
+        follow_feeds(spark, feeds, transport, source, root, ranges=ranges).awaitTermination()
+    return keyed_ledger(store.current(Warehouse.at(spark, source)))
