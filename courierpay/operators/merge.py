@@ -30,15 +30,15 @@ def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def numbered(placed: DataFrame, above: int, id_col: str = "id") -> DataFrame:
-    """Turn the stored places of :func:`in_order` into ids ``above`` + 1, + 2, ..."""
+    """Give rows ids ``above`` + 1, + 2, ... by the stored places of :func:`in_order`; some of its rows may be left out."""
     task = F.shiftright("place", TASK_BITS)
     counts = placed.groupBy(task.alias("task")).agg(F.count("*").alias("n"))
     # One row for each task that sorted rows.
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("task", (F.coalesce(F.sum("n").over(before), F.lit(0)) + above + 1).alias("start"))
-    within = F.col("place") - F.shiftleft(F.col("task"), TASK_BITS)
-    return (placed.withColumn("task", task).join(F.broadcast(starts), "task")
-            .withColumn(id_col, (F.col("start") + within).cast("long")).drop("task", "start", "place"))
+    within = F.row_number().over(Window.partitionBy("task").orderBy("place")) - 1
+    return (placed.withColumn("task", task).withColumn("within", within).join(F.broadcast(starts), "task")
+            .withColumn(id_col, (F.col("start") + F.col("within")).cast("long")).drop("task", "within", "start", "place"))
 
 
 def unmatched(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courierpay.operators.merge import in_order, numbered, unmatched, upsert
@@ -176,13 +176,16 @@ class Run:
 
     def put_parts(self, table: str, df: DataFrame, touched: Iterable[str]) -> DataFrame:
         """Store ``df`` as the parts ``touched`` of the table; all others stay as they are."""
-        before = self._version(table)
-        written = self.store.write(self.name, table, df, before.buckets)
-        version = replace(before, parts={**before.parts, **dict.fromkeys(touched), **written})
-        new = self.store.read(table, version, only=written)
-        top = new.agg(F.max("id")).first()[0] if "id" in new.columns else None
-        whole = before.whole or self.store.read(table, replace(version, parts=dict.fromkeys(version.parts)), self.base.table(table)).isEmpty()
-        return self._take(table, replace(version, whole=whole, top_id=max(before.top_id, top or 0)))
+        before, seen = self._version(table), Observation()
+        written = self.store.write(self.name, table, df.observe(seen, F.max("id").alias("top")), before.buckets)
+        version = replace(before, parts={**before.parts, **dict.fromkeys(touched), **written}, top_id=max(before.top_id, seen.get["top"] or 0))
+        return self._take(table, replace(version, whole=before.whole or self._all_written(table, version)))
+
+    def _all_written(self, table: str, version: Version) -> bool:
+        """Whether no rows are left that are still read from the given table."""
+        if version.buckets:
+            return len(version.parts) == version.buckets
+        return self.store.read(table, replace(version, parts=dict.fromkeys(version.parts)), self.base.table(table)).isEmpty()
 
     def merge(self, table: str, source: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Merge ``source`` (one row per key) into the table; only the parts its rows fall into are read and written.
@@ -190,10 +193,12 @@ class Run:
         Matched rows keep their id and take ``values``; others are added with new
         ids above all earlier ones, which rise in the given ``order`` of the source.
         """
-        source = self.put(f"_{table}", source)
-        touched = self.touched(table, source)
+        version, seen = self._version(table), Observation()
+        name = part_name(table, version.buckets)
+        source = self.put(f"_{table}", in_order(source, order).observe(seen, F.collect_set(name).alias("parts")))
+        touched = seen.get["parts"]
         target = self.parts(table, touched)
-        fresh = self.numbered(table, unmatched(source, target, keys), order)
+        fresh = numbered(unmatched(source, target, keys), version.top_id)
         return self.put_parts(table, upsert(target, source, keys, values, fresh), touched)
 
     def numbered(self, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
