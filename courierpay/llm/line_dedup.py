@@ -15,7 +15,7 @@ def line_windows(docs: DataFrame) -> DataFrame:
     lines = F.filter(
         F.transform(F.split(text_of(docs), "\n"), lambda line, i: F.struct(F.trim(line).alias("line"), i.alias("i"))),
         lambda x: x["line"] != "")
-    hashed = docs.select("doc_id", F.hash("text").alias("version"), F.transform(
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("version"), F.transform(
         lines, lambda x: F.struct(F.xxhash64(x["line"]).alias("h"), x["i"].alias("i"))).alias("lines"))
     last = F.size("lines") - WINDOW
     windows = F.transform(
@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, cuts: DataFrame) -> DataFrame:
-    rows = docs.select(packed(docs), docs["doc_id"].alias("id"), F.hash(docs["text"]).alias("v"))
+    rows = docs.select(packed(docs), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("v"))
     joined = rows.join(cuts, rows["id"].eqNullSafe(cuts["doc_id"]) & (rows["v"] == cuts["version"]), "left")
     # What stays: the lines before the first cut, between cuts that neither touch nor overlap, and after the last.
     lines = F.split("row.text", "\n")

@@ -43,6 +43,39 @@ def test_exact_dedup_keeps_the_largest_id_and_stays_the_same_when_repeated(spark
     assert {r[0]: r[1:4] for r in collected(exact_dedup.deduplicate(later, index))} == {99: (6, 1, False), 98: (98, 1, True)}
 
 
+def kept_rows(rows, index):
+    """The rule of exact deduplication in plain Python; ``index`` maps texts to the document they were first stored with."""
+    groups = {}
+    for i, text in rows:
+        text = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
+        groups.setdefault(text, []).append(i)
+    for text, ids in groups.items():
+        best = max(ids, key=lambda i: (i is not None, i))
+        keep = index.setdefault(text, best)
+        stays = ids.index(best)
+        yield from ((i, keep, len(ids), n == stays and i == keep, hashlib.sha256(text.encode()).hexdigest()) for n, i in enumerate(ids))
+
+
+def test_exact_dedup_against_plain_python_with_an_index_opened_again(spark, odd_rows, sf0001, tmp_path):
+    made = spark.createDataFrame([(None, "Alone"), (None, "twice"), (None, "TWICE"), (4, "ÀB"), (5, "àB"), (6, "SHORT"), (None, None)], "doc_id long, text string")
+    held = {}
+    for n, docs in enumerate((odd_rows, made, documents(spark, sf0001), made, made.limit(0))):
+        # A new name each time: the catalog doesn't know the table, only its files are there.
+        index = exact_dedup.DigestIndex(spark, f"digests_opened_{n}", f"file://{tmp_path}/digests", buckets=2 + n)
+        expected = sorted(kept_rows([(r.doc_id, r.text) for r in docs.collect()], held), key=repr)
+        assert collected(exact_dedup.deduplicate(docs, index)) == expected
+        assert index.buckets == 2 and index.rows().count() == len(held)
+        spark.sql(f"DROP TABLE digests_opened_{n}")
+
+
+def test_documents_without_doc_id_keep_their_own_cuts(spark):
+    texts = [f"Line {i}.\n{PASSAGE}\nEnd {i}." for i in range(50)]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    found = Counter(r.text for r in line_dedup.remove_repeated_passages(docs).collect())
+    whole = [t for t in found if PASSAGE in t]
+    assert len(whole) == 1 and found == Counter([*whole, *(t.replace(f"{PASSAGE}\n", "") for t in texts if t not in whole)])
+
+
 def passages_removed(rows):
     """The same rule in plain Python: first occurrence by document and line stays."""
     places = {}
