@@ -1,5 +1,6 @@
 """Near duplicates, toxicity, secrets and the pipeline, on stored tables and on rows made up for the test."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -138,6 +139,28 @@ def test_every_long_string_of_a_word_is_a_finding(spark):
                      (3, key): "", (3, github): "", (3, plain + "=="): "", (4, "secret_access_key_1"): '"', (4, plain + "=="): 'secret_access_key_1":"'}
 
 
+def test_short_credentials_are_masked_and_stand_ins_are_not(spark, sf001):
+    # The credentials are made up for the test.
+    rows = [(10_001, "set password=Tr0ub4dor&3 and go"), (10_002, "DB_PASSWORD: hunter2hunter2"), (None, "token=Zx81-plm77q"), (None, "no secret here"),
+            (10_005, "password: <password>"), (10_006, "see ?auth_token=q8Wz77xKp&page=2")]
+    made = spark.createDataFrame(rows, "doc_id long, text string").withColumn("source", F.lit("src"))
+    docs = documents(spark, sf001).select("doc_id", "text", "source").unionAll(made)
+    masked = [(r.doc_id, r.text) for r in secret_scan.mask_secrets(docs, secret_scan.scan(docs)).where("doc_id > 10000 or doc_id is null").collect()]
+    assert sorted(masked, key=repr) == sorted([
+        (10_001, "set password=[secret] and go"), (10_002, "DB_PASSWORD: [secret]"), (None, "token=[secret]"), rows[3], rows[4],
+        (10_006, "see ?auth_token=[secret]&page=2")], key=repr)
+
+
+def test_the_forest_is_better_than_the_names_alone_on_lines_it_has_not_seen(spark, sf001):
+    drawn = secret_scan.stored(secret_scan.drawn_findings(spark), "drawn")
+    held_out = F.pmod(F.xxhash64("value"), F.lit(5)) == 0
+    common = secret_scan.dictionary(documents(spark, sf001))
+    rows = secret_scan.classify(drawn.where(held_out), drawn.where(~held_out), common).collect()
+    by_name = [bool(re.search(f"(?i)({secret_scan.SECRET_NAMES})", r.before)) for r in rows]
+    wrong = lambda verdicts: np.mean([v != bool(r.label) for v, r in zip(verdicts, rows)])
+    assert len(rows) > 500 and wrong([r.secret for r in rows]) < min(0.05, wrong(by_name) / 2)
+
+
 def test_secret_scan_without_examples(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.scan(none).count() == 0
