@@ -175,6 +175,16 @@ def test_pipeline_keeps_documents_without_doc_id(spark, sf001):
     assert sorted(kept, key=repr) == sorted([rows[0], rows[1], rows[2], rows[5], rows[7]], key=repr)
 
 
+def test_pipeline_stages_keep_columns_named_like_their_own_and_empty_tables(spark, sf001):
+    extra = {name: F.concat(F.lit(f"{name} of "), F.col("doc_id").cast("string")) for name in ("score", "row_key", "lines_removed", "secrets_masked", "row", "given")}
+    docs = documents(spark, sf001).withColumns(extra)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf001)
+        assert kept.columns == docs.columns
+        assert kept.where(" or ".join(f"{c} != concat('{c} of ', doc_id)" for c in extra)).count() == 0 < kept.count(), name
+        assert stage(spark, docs.limit(0), sf001).count() == 0, name
+
+
 def test_pipeline_stages_keep_clean_documents(spark, sf001):
     docs = documents(spark, sf001)
     counts = [docs.count()]
