@@ -138,7 +138,8 @@ def drawn_findings(spark: SparkSession, lines: int = DRAWN_LINES) -> DataFrame:
              .when(kind == 4, line(F.concat(secret_name, sign), stand_in, 0))
              .when(kind < 7, line(F.concat(other_name, pick("sign", " ", "=", ": ", ' = "')), other, 0))
              .otherwise(line(F.lit(""), F.when(draw("bare") % 2 == 0, compound).otherwise(other), 0)))
-    lines = spark.range(lines).withColumnRenamed("id", "doc_id").withColumn("line", drawn).select("doc_id", "line.*")
+    # Stored, so that the long expressions above are planned once and not in every use of a line.
+    lines = stored(spark.range(lines).withColumnRenamed("id", "doc_id").select("doc_id", drawn.alias("line")), "drawn-lines").select("doc_id", "line.*")
     closed = F.when(F.col("lead").rlike('"$'), '"').otherwise("")
     texts = lines.select("doc_id", F.concat("lead", "drawn", closed, F.lit(" "), pick("after", "and", "for", "end", "the", "")).alias("text"))
     return findings(texts).join(lines.select("doc_id", "drawn", "label"), "doc_id").where(F.col("drawn").contains(F.col("value"))).drop("drawn")
