@@ -30,12 +30,15 @@ CHARACTERS = 2_000_000  # encoded at once
 TOKENS = 500_000  # decoded at once
 WORDS = 25_000  # contracted at once
 MEMORY = 700_000  # words and runs remembered between batches
-LONG = 1_000  # characters; a longer word is contracted on its own
+LONG = 200  # characters; a longer word is contracted in many places at a time
 
 #: Contracts the leftmost pair of least rank in each word; ``following`` is the place of a token's right neighbour.
 #: A word without a pair left is done.
-CONTRACT = """
-    WITH tokens AS MATERIALIZED (SELECT word, pos, id, following FROM {pieces} WHERE NOT done),
+ENCODE = """
+WITH RECURSIVE contracted AS (
+    SELECT word, pos, id, pos + 1 AS following, false AS done FROM pieces
+  UNION ALL (
+    WITH tokens AS MATERIALIZED (SELECT word, pos, id, following FROM contracted WHERE NOT done),
     pairs AS (
         SELECT l.word, m.merged * 4294967296 + l.pos AS pair, r.pos AS gone, r.following AS beyond
         FROM tokens l JOIN tokens r ON r.word = l.word AND r.pos = l.following
@@ -47,15 +50,32 @@ CONTRACT = """
     SELECT t.word, t.pos, CASE WHEN t.pos = pair % 4294967296 THEN pair // 4294967296 ELSE id END AS id,
            CASE WHEN t.pos = pair % 4294967296 THEN beyond ELSE following END AS following, pair IS NULL AS done
     FROM tokens t LEFT JOIN best USING (word) WHERE pair IS NULL OR t.pos <> gone
-"""
-ENCODE = f"""
-WITH RECURSIVE contracted AS (
-    SELECT word, pos, id, pos + 1 AS following, false AS done FROM pieces
-  UNION ALL ({CONTRACT.format(pieces="contracted")})
+  )
 )
 SELECT word, id FROM contracted WHERE done ORDER BY word, pos
 """
 
+#: One step for long words, which stand in one line with a mark before each. A pair is contracted if no
+#: pair of lower rank is near enough to take a part of it first: no token is longer than ``reach`` bytes. Of
+#: overlapping pairs of one rank (in "aaaa") every other one goes, from the left, once all of them are free to.
+CONTRACT = """
+WITH following AS (SELECT pos, id, lead(id) OVER (ORDER BY pos) AS upper FROM line),
+pairs AS (SELECT f.pos, f.id, m.merged FROM following f LEFT JOIN merges m ON m.lower = f.id AND m.upper = f.upper),
+near AS (
+    SELECT *, row_number() OVER (ORDER BY pos) AS place, merged IS DISTINCT FROM lag(merged) OVER (ORDER BY pos) AS opens,
+           merged > min(merged) OVER (ORDER BY pos ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING) AS waits
+    FROM pairs
+),
+runs AS (SELECT *, max(CASE WHEN opens THEN place END) OVER (ORDER BY pos) AS run FROM near),
+waiting AS (SELECT DISTINCT run FROM runs WHERE waits),
+chosen AS (
+    SELECT pos, id, merged, merged IS NOT NULL AND (place - run) % 2 = 0 AND w.run IS NULL AS joined
+    FROM runs LEFT JOIN waiting w USING (run)
+)
+SELECT pos, CASE WHEN joined THEN merged ELSE id END AS id
+FROM (SELECT *, lag(joined, 1, false) OVER (ORDER BY pos) AS gone FROM chosen) WHERE NOT gone
+"""
+
 DECODE = """
 SELECT p.word, string_agg(v.bytes, '' ORDER BY p.pos) AS bytes
 FROM pieces p JOIN vocabulary v USING (id)
@@ -78,6 +98,7 @@ class Codec:
         splits = [(ranks[t[:i]], ranks[t[i:]], rank) for t, rank in ranks.items() for i in range(1, len(t))
                   if t[:i] in ranks and t[i:] in ranks]
         self._table("merges", pd.DataFrame(splits, columns=["lower", "upper", "merged"]))
+        self.tokens = sorted(ranks, key=len, reverse=True)
         self._table("vocabulary", pd.DataFrame({"id": ranks.values(), "bytes": [t.hex() for t in ranks]}))
         self.known: dict[str, bytes] = {}  # token ids of words, and of runs of words
 
@@ -104,13 +125,31 @@ class Codec:
             ids = found["id"].astype("<u4").tobytes()
             ends = (4 * np.searchsorted(found["word"], np.arange(len(part) + 1))).tolist()
             self.known.update(zip(part, map(ids.__getitem__, map(slice, ends, ends[1:]))))
-        for word in (w for w in words if len(w) > LONG):  # step by step: the recursion would keep every step
-            self._pieces([word])
-            state = self.base.execute("SELECT *, pos + 1 AS following, false AS done FROM pieces").df()
-            while not state["done"].all():
-                self._table("pieces", state)
-                state = self.base.execute(CONTRACT.format(pieces="pieces")).df()
-            self.known[word] = state.sort_values("pos")["id"].to_numpy("<u4").tobytes()
+        long = [w for w in words if len(w) > LONG]
+        self._learn_long_words([w for w in long if w.isascii()])
+        self._learn_long_words([w for w in long if not w.isascii()])
+
+    def _learn_long_words(self, words: list[str]) -> None:
+        """The same for words with many pairs, step by step: a recursion would keep every step."""
+        if not words:
+            return
+        encoded = [word.encode() for word in words]
+        lengths, flat = np.array([len(e) for e in encoded]), b"".join(encoded)
+        held = bytes(set(flat))
+        reach = next(len(token) for token in self.tokens if not token.strip(held))  # the longest that these bytes can form
+        starts = np.cumsum(lengths + 1) - lengths
+        flat = self.byte_ids[np.frombuffer(flat, np.uint8)]
+        places = np.arange(len(flat)) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+        ends = pd.DataFrame({"pos": starts - 1, "id": -1})  # a mark before each word, which joins with nothing
+        self._table("line", pd.concat([ends, pd.DataFrame({"pos": places, "id": flat})]))
+        step = CONTRACT.format(reach=reach)
+        left, before = len(flat) + len(words), None
+        while left != before:
+            self.base.execute(f"CREATE OR REPLACE TABLE line AS {step}")
+            before, left = left, self.base.execute("SELECT count(*) FROM line").fetchone()[0]
+        ids = self.base.execute("SELECT id FROM line ORDER BY pos").fetchnumpy()["id"]
+        parts = np.split(ids, np.flatnonzero(ids == -1))[1:]
+        self.known.update((word, part[1:].astype("<u4").tobytes()) for word, part in zip(words, parts))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""

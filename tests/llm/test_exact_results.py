@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -129,6 +130,22 @@ def test_byte_bpe_equals_the_tokenizer_and_decodes_to_the_text(odd_rows, spark,
             assert np.frombuffer(r.ids, "<u4").tolist() == plain.encode_ordinary(bytes(r.bytes).decode())
 
 
+def test_long_words_are_encoded_like_short_ones(vocabulary, monkeypatch):
+    import tiktoken
+
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.PATTERN.pattern, mergeable_ranks=token_counts.read_ranks(vocabulary), special_tokens={})
+    draw = random.Random(5)
+    # Words made up for this test: random letters, few letters, repeated marks and parts of real words.
+    made = lambda parts, n: "".join(draw.choice(parts) for _ in range(n))
+    kinds = ["abcdefghijklmnopqrstuvwxyz", "ab", "ACGT", "=-!", ["the", "ing", "aaa", "ation", "\u00e9", "\u4e2d"], "=", " "]
+    codec = byte_bpe.Codec(vocabulary)
+    for longer_than, words in ((200, [made(kinds[0], 950) for _ in range(50)] + [made(kind, 20_000) for kind in kinds]),
+                               (0, [made(draw.choice(kinds), draw.randrange(1, 90)) for _ in range(300)])):
+        monkeypatch.setattr(byte_bpe, "LONG", longer_than)
+        for word, ids in zip(words, codec.encode(words)):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode_ordinary(word)
+
+
 def test_token_counts_against_greedy_matching(odd_rows, vocabulary):
     tokens = set(token_counts.read_ranks(vocabulary))
 
