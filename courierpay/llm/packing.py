@@ -140,6 +140,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
     Pieces are dealt evenly into shards of about ``shard_pieces``, packed each by
     itself, so that a task's work is bounded at any size; a shard leaves at most
     a few sequences part empty. Pieces of full length are sequences of their own.
+    ``pieces`` must be stored: a lost task has to find its rows in the same order.
     """
     shards = max(1, math.ceil(pieces.count() / shard_pieces))
 
@@ -149,7 +150,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_
         rows["sequence_id"] = bins * shards + key[0]
         return rows.drop(columns="shard")
 
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)))
+    # By place in the stored rows, so that rows repeated many times spread over all shards too.
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)))
     return dealt.groupBy("shard").applyInPandas(
         packed, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema) + ", offset long, sequence_id long")
 

@@ -173,6 +173,15 @@ def test_packing_holds_every_token_once(odd_rows, spark, sf0001):
         assert pieces["sequence_id"].nunique() <= -(-lengths // packing.CAPACITY) + 1
 
 
+def test_repeated_pieces_spread_over_all_shards(spark, tmp_path):
+    spark.range(0, 4000, 1, 4).selectExpr("7L doc_id", "0 piece", "0L start", "500L length", "1L ids_crc32").write.parquet(f"{tmp_path}/pieces")
+    rows = packing.pack(spark.read.parquet(f"{tmp_path}/pieces"), shard_pieces=1000).collect()
+    assert len(rows) == 4000 and max(Counter(r.sequence_id % 4 for r in rows).values()) < 1200
+    held = Counter(r.sequence_id for r in rows)
+    assert max(held.values()) == 4 and len(held) <= 1004
+    assert len({(r.sequence_id, r.offset) for r in rows}) == 4000
+
+
 def test_vector_search_against_all_scores(spark):
     rng = np.random.default_rng(3)
     rows = [(i, rng.integers(-3, 4, 4).astype(float).tolist()) for i in range(300)]  # many ties
