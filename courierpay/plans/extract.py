@@ -18,6 +18,7 @@ from courierpay.functions import payload as pl
 from courierpay.plans.ledger import REPORTING_CUTOFF
 from courierpay.plans.staging import version_order
 from courierpay.schemas import WF_COURIER_EXTRACT, WF_DELIVERY_EXTRACT
+from courierpay.session import stored_once
 from courierpay.sources.captured import latest_pages, records_of, snapshot, success_pages
 from courierpay.sources.store import Run, start_run
 from courierpay.sources.warehouse import Warehouse
@@ -61,25 +62,32 @@ def previous_by_position(records: DataFrame, keys: list[str], value: str) -> Dat
 
 
 def feed_page_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Per shard and endpoint: pages, errors, repeated fetches, records, short pages, end, order."""
+    """Per shard and endpoint: pages, errors, repeated fetches, records, short pages, end, order.
+
+    Bodies are read once, into each page's record count and order times.
+    """
     pages = Warehouse.at(spark, source).table("feed_pages")
     keys = ["source_shard", "endpoint"]
-    ok = success_pages(pages)
     counts = (pages.groupBy(*keys)
               .agg(F.countDistinct(F.when(F.col("http_status") == 200, F.col("request_offset")))
                    .alias("pages"),
                    F.count(F.when(F.col("http_status") != 200, 1)).alias("error_pages"),
                    F.count(F.when(F.col("http_status") == 200, 1)).alias("ok_rows")))
-    ended = ok.groupBy(*keys).agg(F.max(F.size("records") == 0).alias("ended"))
-    latest = latest_pages(ok).withColumn("n", F.size("records"))
-    last_full = latest.where(F.col("n") > 0).groupBy(*keys).agg(F.max("request_offset").alias("top"))
-    shape = (latest.join(last_full, keys, "left").groupBy(*keys)
-             .agg(F.sum("n").alias("records"),
-                  F.count(F.when((F.col("n") > 0) & (F.col("n") < PAGE_SIZE)
-                                 & (F.col("request_offset") != F.col("top")), 1)).alias("short_pages")))
-    records = records_of(latest.where(F.col("endpoint") == "/deliveries"))
-    timed = records.select(*keys, "position", pl.as_timestamp(
-        pl.literal_fields(F.col("object_value"), ["order_ts"])["order_ts"]).alias("ts"))
+    fetched = stored_once(success_pages(pages).select(
+        *keys, "request_offset", "page_id", "fetched_at", F.size("records").alias("n"),
+        F.when(F.col("endpoint") == "/deliveries", F.col("records")).alias("records")), "feed-page-audit")
+    ended = fetched.groupBy(*keys).agg(F.max(F.col("n") == 0).alias("ended"))
+    newest = F.struct("fetched_at", "page_id")
+    latest = fetched.groupBy(*keys, "request_offset").agg(F.max_by("n", newest).alias("n"))
+    is_short = F.col("n").between(1, PAGE_SIZE - 1)
+    filled = F.when(F.col("n") > 0, F.col("request_offset"))
+    # A shard's last page with records may be short.
+    shape = latest.groupBy(*keys).agg(
+        F.sum("n").alias("records"),
+        (F.count(F.when(is_short, 1)) - F.coalesce(F.max_by(is_short.cast("int"), filled), F.lit(0))).alias("short_pages"))
+    records = records_of(latest_pages(fetched.where(F.col("endpoint") == "/deliveries")))
+    timed = stored_once(records.select(*keys, "position", pl.as_timestamp(
+        pl.literal_fields(F.col("object_value"), ["order_ts"])["order_ts"]).alias("ts")), "feed-order-times")
     late = (previous_by_position(timed, keys, "ts")
             .groupBy(*keys).agg(F.count(F.when(F.col("ts") < F.col("previous"), 1)).alias("out_of_order")))
     return (counts.join(ended, keys, "left").join(shape, keys, "left").join(late, keys, "left")
@@ -91,41 +99,34 @@ def feed_page_audit(spark: SparkSession, source: str) -> DataFrame:
                     F.coalesce("out_of_order", F.lit(0)).cast("long").alias("out_of_order")))
 
 
-def _keyed(texts: DataFrame, key_field: str) -> DataFrame:
-    p = pl.literal_fields(F.col("object_value"), [key_field])
-    return texts.withColumn("key", p[key_field])
-
-
 def feed_staging_diff(spark: SparkSession, source: str) -> DataFrame:
-    """Keys new to staging, keys whose text changed, and current keys the feed no longer serves."""
+    """Keys new to staging, keys whose text changed, and current keys the feed no longer serves.
+
+    Each text, served or staged, is read once. Equal texts have equal keys, so one
+    aggregation by text and one by key find all three cases.
+    """
     wh = Warehouse.at(spark, source)
-    pages = wh.table("feed_pages")
-    served = records_of(latest_pages(success_pages(pages))).select("endpoint", "object_value")
-    out = []
+    served = stored_once(records_of(latest_pages(success_pages(wh.table("feed_pages")))).select("endpoint", "object_value"),
+                         "served-texts")
+    found = []
     for endpoint, (table, key_field, _) in ENDPOINTS.items():
-        fed = _keyed(served.where(F.col("endpoint") == endpoint).distinct(), key_field) \
-            .where(F.col("key").isNotNull())
-        fields = [key_field, "order_ts"] if endpoint == "/deliveries" else [key_field]
-        p = pl.literal_fields(F.col("object_value"), fields)
-        staged = (wh.table(table, "id", "object_value", "update_ts")
-                  .withColumn("p", p).where(F.col("p")[key_field].isNotNull())
-                  .select("id", "update_ts", "object_value", F.col("p")[key_field].alias("key"),
-                          pl.as_timestamp(F.col("p")["order_ts"]).alias("order_ts")
-                          if endpoint == "/deliveries" else F.lit(None).alias("order_ts")))
-        staged_keys = staged.groupBy("key").agg(
-            F.max_by("order_ts", version_order()).alias("order_ts"))
-        fed_keys = fed.select("key").distinct()
-        new_key = fed_keys.join(staged_keys, "key", "left_anti").withColumn("status", F.lit("new_key"))
-        unmatched = fed.join(staged.select("key", "object_value"), ["key", "object_value"], "left_anti")
-        changed = (unmatched.select("key").distinct().join(staged_keys.select("key"), "key")
-                   .withColumn("status", F.lit("changed")))
-        gone = staged_keys.join(fed_keys, "key", "left_anti")
-        if endpoint == "/deliveries":
-            gone = gone.where(F.col("order_ts") >= pl.wall_time(REPORTING_CUTOFF))
-        vanished = gone.select("key").withColumn("status", F.lit("vanished"))
-        out.append(new_key.unionByName(changed).unionByName(vanished)
-                   .select(F.lit(endpoint).alias("endpoint"), "key", "status"))
-    return out[0].unionByName(out[1])
+        # The staged version of a text, null for one that is only served.
+        staged = wh.table(table, "id", "object_value", "update_ts").select("object_value", version_order().alias("version"))
+        fed = served.where(F.col("endpoint") == endpoint).select("object_value", F.lit(True).alias("fed"))
+        texts = (staged.unionByName(fed, allowMissingColumns=True).groupBy("object_value")
+                 .agg(F.max("version").alias("version"), F.coalesce(F.max("fed"), F.lit(False)).alias("fed")))
+        # The order time counts for deliveries alone; couriers have none.
+        p = pl.literal_fields(F.col("object_value"), [key_field, "order_ts"])
+        keys = (texts.select("version", "fed", p.alias("p")).where(F.col("p")[key_field].isNotNull())
+                .groupBy(F.col("p")[key_field].alias("key"))
+                .agg(F.max("fed").alias("fed"), F.max(F.col("fed") & F.col("version").isNull()).alias("unstaged"),
+                     F.max("version").isNotNull().alias("staged"),
+                     F.max_by(pl.as_timestamp(F.col("p.order_ts")), "version").alias("order_ts")))
+        current = F.col("order_ts") >= pl.wall_time(REPORTING_CUTOFF) if endpoint == "/deliveries" else F.lit(True)
+        status = (F.when(~F.col("staged"), "new_key").when(F.col("unstaged"), "changed")
+                  .when(~F.col("fed") & current, "vanished"))
+        found.append(keys.select(F.lit(endpoint).alias("endpoint"), "key", status.alias("status")).where("status IS NOT NULL"))
+    return found[0].unionByName(found[1])
 
 
 def stage_records(run: Run, table: str, records: DataFrame, load_ts: dt.datetime) -> DataFrame:

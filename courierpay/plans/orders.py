@@ -55,18 +55,24 @@ def top_products(spark: SparkSession, source: str) -> DataFrame:
                     .cast("decimal(5,4)").alias("share")))
 
 
+# Groups of tasks whose sketches are merged first.
+GROUPS = 64
+
+
 def approx_top_products(spark: SparkSession, source: str, threshold: float = 0.01,
                         tracked: int = 65_536) -> DataFrame:
     """Products on at least ``threshold`` of all sales lines, with approximate line counts.
 
-    One frequent-items sketch per task, merged into one: its count error is at
-    most 3.5 / ``tracked`` of all lines, far inside the margin between the
+    Frequent-items sketches of ``GROUPS`` groups of tasks, merged into one, so that
+    no task merges those of a whole cluster: the count error is at most 3.5 / ``tracked`` of all lines, far inside the margin between the
     reporting cut (95% of the threshold) and the threshold itself.
     """
     lines = Warehouse.at(spark, source).table("fct_product_sales", "product_id")
     k = int(1 / (threshold * 0.95)) + 1
-    top = lines.agg(F.count(F.lit(1)).alias("n"),
-                    F.expr(f"approx_top_k(product_id, {k}, {tracked})").alias("top"))
+    groups = (lines.groupBy((F.spark_partition_id() % GROUPS).alias("tasks"))
+              .agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch")))
+    top = (groups.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+           .select("n", F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")))
     return (top.select("n", F.explode("top").alias("t"))
             .where(F.col("t.count") >= F.col("n") * F.lit(threshold * 0.95))
             .select(F.col("t.item").cast("long").alias("product_id"),

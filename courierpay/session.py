@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a courierpay job relies on. Adaptive execution picks join
 # algorithms from runtime sizes and splits skewed shuffle partitions;
@@ -54,3 +54,10 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one job run under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/courierpay/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_once(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh scratch folder and read again, for rows that are costly to make and read several times."""
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
