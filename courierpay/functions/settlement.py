@@ -36,6 +36,24 @@ def tier_share(rating_sum: Column, orders: Column) -> Column:
             .otherwise(F.lit(10)))
 
 
+def next_tier(share: Column) -> Column:
+    """The share of the tier above, null for the highest."""
+    return F.element_at(F.create_map(*(F.lit(pct) for pair in zip(TIERS, TIERS[1:]) for pct, _ in pair)), share)
+
+
+def five_stars_to_next_tier(rating_sum: Column, orders: Column) -> Column:
+    """The fewest further orders rated 5 that lift a month into the tier above, null in the highest.
+
+    The tests of :func:`tier_share` on s + 5k and n + k, solved for k. The result
+    never passes over a tier.
+    """
+    s = rating_sum.cast("long")
+    n = orders.cast("long")
+    return (F.when(s < n * 4, n * 4 - s)
+            .when(s * 2 <= n * 9, n * 9 - s * 2 + 1)
+            .when(s * 10 < n * 49, n * 49 - s * 10))
+
+
 def on_tier_edge(rating_sum: Column, orders: Column) -> Column:
     """True when the mean rating sits exactly on a tier boundary (4, 4.5 or 4.9)."""
     s = rating_sum.cast("long")

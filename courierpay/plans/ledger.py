@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from courierpay.functions.payload import wall_time
 from courierpay.functions.settlement import (FEE_SHARE, REWARD_SHARE, TIERS, money,
-                                             mean_rating_1dp, pay_at, pay_by_share, tier_share)
+                                             mean_rating_1dp, next_tier, pay_at, pay_by_share, tier_share)
 from courierpay.sources.warehouse import Warehouse
 
 # Start of the reporting period: calendar rows from this time on are settled.
@@ -86,7 +86,8 @@ def courier_months(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
     """Exact per courier-month sums: orders, totals, rating sum, tips and pay at every tier.
 
     Columns: courier_id (surrogate), settlement_year, settlement_month, n, total,
-    s, tips, share, pay. ``pay`` is the exact pay sum at the month's tier.
+    s, tips, share, pay, next_share, next_pay. ``pay`` is the exact pay sum at the
+    month's tier, ``next_pay`` that at the tier above (null in the highest).
     ``only`` restricts the work to some keys; see :func:`delivered_orders`.
     """
     facts = delivered_orders(wh, since, only=only)
@@ -98,13 +99,13 @@ def courier_months(wh: Warehouse, since: dt.datetime | None = REPORTING_CUTOFF,
                 F.sum("tip_sum").alias("tips"),
                 *sums))
     share = tier_share(F.col("s"), F.col("n"))
-    pay = F.when(share == TIERS[0][0], F.col(f"pay{TIERS[0][0]}"))
-    for pct, _ in TIERS[1:]:
-        pay = pay.when(share == pct, F.col(f"pay{pct}"))
+    above = next_tier(share)
+    at = lambda tier: F.coalesce(*(F.when(tier == pct, F.col(f"pay{pct}")) for pct, _ in TIERS))
     known = wh.table("dm_couriers", "id", "courier_name").withColumnRenamed("id", "courier_id")
     return (agg.join(known, "courier_id")
             .select("courier_id", "courier_name", "settlement_year", "settlement_month",
-                    "n", "total", "s", "tips", share.alias("share"), pay.alias("pay")))
+                    "n", "total", "s", "tips", share.alias("share"), at(share).alias("pay"),
+                    above.alias("next_share"), at(above).alias("next_pay")))
 
 
 def ledger_rows(months: DataFrame, *more: str) -> DataFrame:

@@ -55,6 +55,25 @@ def top_products(spark: SparkSession, source: str) -> DataFrame:
                     .cast("decimal(5,4)").alias("share")))
 
 
+def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
+    """Every pair of products that shares a closed order, and how much more often than chance it does.
+
+    Orders are paired with themselves by a join, so that a very long order can be
+    split over tasks, and pairs are counted before they are moved.
+    """
+    wh = Warehouse.at(spark, source)
+    closed = wh.table("dm_orders", "id", "order_status").where(F.col("order_status") == CLOSED).select(F.col("id").alias("order_id"))
+    held = wh.table("fct_product_sales", "order_id", "product_id").join(closed, "order_id", "left_semi").distinct()
+    pairs = (held.withColumnRenamed("product_id", "product_a").join(held.withColumnRenamed("product_id", "product_b"), "order_id")
+             .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    counts = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    of = lambda side: counts.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
+    orders = held.select(F.countDistinct("order_id").cast("double")).scalar()
+    return pairs.join(of("a"), "product_a").join(of("b"), "product_b").select(
+        "product_a", "product_b", "orders_together", "orders_a", "orders_b",
+        (orders * F.col("orders_together") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
 # Groups of tasks whose sketches are merged first.
 GROUPS = 64
 

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courierpay.functions.settlement import (TIERS, at_minimum, on_tier_edge, round_ratio,
+from courierpay.functions.settlement import (TIERS, at_minimum, five_stars_to_next_tier, on_tier_edge, round_ratio,
                                              tier_share)
-from courierpay.plans.ledger import compute_ledger, counted_orders
+from courierpay.plans.ledger import compute_ledger, counted_orders, courier_months
 from courierpay.sources.warehouse import Warehouse
 
 SUM = "decimal(24,2)"
@@ -99,6 +99,14 @@ def tier_changes(spark: SparkSession, source: str) -> DataFrame:
                     "previous_month", "previous_share", "share"))
 
 
+def courier_next_tier(spark: SparkSession, source: str) -> DataFrame:
+    """Courier-months below the highest tier: five-star orders missing to the next one, and what the same orders would pay there."""
+    months = courier_months(Warehouse.at(spark, source)).where("next_share IS NOT NULL")
+    return months.select("courier_id", "settlement_year", "settlement_month", F.col("n").alias("orders"), "share", "next_share",
+                         five_stars_to_next_tier(F.col("s"), F.col("n")).alias("five_stars_needed"),
+                         F.col("pay").cast(SUM).alias("pay"), F.col("next_pay").cast(SUM).alias("next_pay"))
+
+
 def rolling_rating(spark: SparkSession, source: str) -> DataFrame:
     """Monthly rating beside a three-calendar-month rolling rating weighted by orders."""
     months = _courier_month_sums(Warehouse.at(spark, source)) \

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from courierpay.functions import payload as pl
 from courierpay.plans.ledger import REPORTING_CUTOFF
 from courierpay.schemas import WF_COURIER_LOAD, WF_DELIVERY_LOAD
-from courierpay.session import scratch_dir
+from courierpay.session import scratch_dir, stored_once
 from courierpay.sources.warehouse import Warehouse
 
 COURIER_FIELDS = ["_id", "name"]
@@ -312,6 +312,45 @@ def advance_load_marks(spark: SparkSession, source: str) -> DataFrame:
 FEED_TIME = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{6}$"
 
 
+def feed_time(p: Column, field: str) -> Column:
+    """A payload's time, null unless it is written as the feed writes times."""
+    return F.when(p[field].rlike(FEED_TIME), pl.as_timestamp(p[field]))
+
+
+def courier_busy_stretches(spark: SparkSession, source: str) -> DataFrame:
+    """Unbroken stretches of a courier's work: start, end, deliveries, and the most under way at once.
+
+    Starts and ends are added up over time: a stretch begins where the number of
+    orders under way leaves zero. Sums run within each hour and then over a
+    courier's hours, so no task holds all of a very busy courier.
+    """
+    p = F.col("p")
+    spans = (current_deliveries(Warehouse.at(spark, source).table("stg_deliveries"))
+             .select("courier_key", feed_time(p, "order_ts").alias("start"), feed_time(p, "delivery_ts").alias("end"))
+             .where("courier_key IS NOT NULL AND end > start"))
+    events = spans.select("courier_key", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("begun"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("at"), F.lit(0).alias("begun"), F.lit(-1).alias("change")))))
+    moments = stored_once(events.groupBy("courier_key", "at").agg(F.sum("begun").alias("begun"), F.sum("change").alias("change"))
+                          .withColumn("hour", F.struct(F.to_date("at").alias("day"), F.hour("at").alias("hour"))), "courier-moments")
+    under_way = running_total(moments, "change", "under_way")
+    opens = ((F.col("under_way") > 0) & (F.col("under_way") == F.col("change"))).cast("int")
+    return (running_total(under_way.withColumn("opens", opens), "opens", "stretch")
+            .groupBy("courier_key", "stretch")
+            .agg(F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.sum("begun").alias("deliveries"),
+                 F.max("under_way").alias("most_at_once")).drop("stretch"))
+
+
+def running_total(moments: DataFrame, value: str, name: str) -> DataFrame:
+    """``moments`` with ``name``, the sum of ``value`` over a courier's moments up to each one."""
+    hours = moments.groupBy("courier_key", "hour").agg(F.sum(value).alias("_sum"))
+    earlier = Window.partitionBy("courier_key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hours.select("courier_key", "hour", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("courier_key", "hour").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    return (moments.withColumn(name, F.sum(value).over(within)).join(before, ["courier_key", "hour"])
+            .withColumn(name, F.col(name) + F.col("_before")).drop("_before"))
+
+
 def courier_delivery_times(spark: SparkSession, source: str) -> DataFrame:
     """Seconds from order to door per courier and month: count, median, 90th percentile and longest.
 
@@ -319,10 +358,9 @@ def courier_delivery_times(spark: SparkSession, source: str) -> DataFrame:
     and only that minute's deliveries are then put in order.
     """
     p = F.col("p")
-    time = lambda field: F.when(p[field].rlike(FEED_TIME), pl.as_timestamp(p[field]))
     month = ["courier_key", "order_year", "order_month"]
     times = (current_deliveries(Warehouse.at(spark, source).table("stg_deliveries"))
-             .select("courier_key", time("order_ts").alias("ordered"), time("delivery_ts").alias("delivered"))
+             .select("courier_key", feed_time(p, "order_ts").alias("ordered"), feed_time(p, "delivery_ts").alias("delivered"))
              .select("courier_key", F.year("ordered").alias("order_year"), F.month("ordered").alias("order_month"),
                      F.expr("CAST(CAST(delivered - ordered AS INTERVAL SECOND) AS DECIMAL(18,6))").alias("seconds"))
              .where("courier_key IS NOT NULL AND seconds IS NOT NULL")

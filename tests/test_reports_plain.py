@@ -102,6 +102,30 @@ def test_couriers_unknown_and_without_deliveries(spark, given):
         (r["id"], r["courier_id"], r["courier_name"], orders(r["courier_id"])) for r in couriers if r["id"] not in busy])
 
 
+def test_busy_stretches(spark, given):
+    source, t = given
+    spans = defaultdict(list)
+    for versions in t.deliveries_by("order_id").values():
+        p = versions[-1]["p"]
+        try:
+            start, end = (dt.datetime.strptime(p[f], "%Y-%m-%d %H:%M:%S.%f") for f in ["order_ts", "delivery_ts"])
+        except (KeyError, TypeError, ValueError):
+            continue
+        if p.get("courier_id") is not None and start < end:
+            spans[p["courier_id"]].append((start, end))
+    expected = []
+    for courier, times in spans.items():
+        stretches = []
+        for start, end in sorted(times):
+            if stretches and start <= max(e for _, e in stretches[-1]):
+                stretches[-1].append((start, end))
+            else:
+                stretches.append([(start, end)])
+        expected += [(courier, s[0][0], max(e for _, e in s), len(s), max(sum(a <= at < b for a, b in s) for at, _ in s)) for s in stretches]
+    assert any(n > 1 for *_, n, _ in expected)
+    same(staging.courier_busy_stretches(spark, source), expected)
+
+
 def test_name_collisions_and_marks(spark, given):
     source, t = given
     names = defaultdict(list)

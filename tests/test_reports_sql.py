@@ -14,6 +14,7 @@ JOBS = {
     "tip_summary": reports.tip_summary,
     "pay_tier_summary": reports.pay_tier_summary,
     "tier_changes": reports.tier_changes,
+    "courier_next_tier": reports.courier_next_tier,
     "rolling_rating": reports.rolling_rating,
     "courier_yearly_rollup": reports.courier_yearly_rollup,
     "courier_activity_span": reports.courier_activity_span,
@@ -24,6 +25,7 @@ JOBS = {
     "courier_daily_activity": reports.courier_daily_activity,
     "product_sales_by_month": orders.product_sales_by_month,
     "top_products": orders.top_products,
+    "products_bought_together": orders.products_bought_together,
     "orders_by_status_month": orders.orders_by_status_month,
     "undelivered_closed_orders": orders.undelivered_closed_orders,
     "deliveries_on_unclosed_orders": orders.deliveries_on_unclosed_orders,
