@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from courierpay.functions import payload as pl
 from courierpay.plans.staging import (advanced_marks, parsed_couriers, typed_deliveries,
                                       version_order)
-from courierpay.schemas import WF_COURIER_LOAD, WF_DELIVERY_LOAD
+from courierpay.schemas import WF_COURIER_LOAD, WF_DELIVERY_LOAD, schema
 from courierpay.sources.store import Run, start_run
 from courierpay.sources.warehouse import Warehouse
 
@@ -87,10 +87,10 @@ def delivery_load(run: Run, retry_keys: DataFrame | None = None) -> DataFrame:
     mark = read_mark(settings, WF_DELIVERY_LOAD)
     stg = run.tables.table("stg_deliveries")
     if retry_keys is None:
-        rows = typed_deliveries(_since(stg, mark))
+        rows = staged_fields(run, _since(stg, mark))
     else:
         again = retry_keys.select("order_key").distinct().withColumn("again", F.lit(True))
-        rows = (typed_deliveries(stg).join(again, "order_key", "left")
+        rows = (staged_fields(run, stg).join(again, "order_key", "left")
                 .where((F.col("update_ts") > pl.wall_time(mark)) | F.col("again")))
     rows = run.put("_read_deliveries", resolve_keys(run.tables, rows))
     good, rejected = validate_winners(winning_deliveries(rows))
@@ -103,6 +103,25 @@ def delivery_load(run: Run, retry_keys: DataFrame | None = None) -> DataFrame:
     return table
 
 
+def staged_fields(run: Run, staged: DataFrame) -> DataFrame:
+    """``staged`` deliveries with their fields in place of their text.
+
+    The store keeps the fields of every text a load has parsed, so a text that the
+    feed serves again, or an order that is tried again, is not parsed again.
+    """
+    columns = schema("delivery_fields").names
+    if "delivery_fields" not in run.versions:
+        fields = run.put("delivery_fields", typed_deliveries(staged).select(*columns))
+    else:
+        fields = run.tables.table("delivery_fields")
+        unread = staged.join(fields.select("id"), "id", "left_anti")
+        fresh = run.put("_delivery_fields", typed_deliveries(unread).select(*columns))
+        touched = run.touched("delivery_fields", fresh)
+        if touched:
+            fields = run.put_parts("delivery_fields", run.parts("delivery_fields", touched).unionByName(fresh), touched)
+    return staged.select("id", "update_ts").join(fields, "id")
+
+
 def resolve_keys(wh: Warehouse, rows: DataFrame) -> DataFrame:
     """Typed staging rows with courier_sk and order_id, null where the warehouse lacks the key."""
     couriers = wh.table("dm_couriers", "id", "courier_id").select(

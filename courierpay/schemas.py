@@ -18,6 +18,9 @@ DDL = {
     # Per order the greatest staging version a delivery stream has seen, valid or not, and its delivery's id.
     "delivery_versions": "order_id bigint, staging_id bigint, update_ts timestamp_ntz, delivery_id string, courier_id bigint, "
                          "rate int, tip_sum decimal(14,2), problems array<string>, id bigint",
+    # What the loads need of each staged delivery text, by staging id.
+    "delivery_fields": "id bigint, order_key string, delivery_id string, courier_key string, rate int, "
+                       "tip_sum decimal(14,2), problems array<string>",
     "dm_orders": "id bigint, order_key string, timestamp_id bigint, order_status string",
     "dm_timestamps": "id bigint, ts timestamp_ntz, year int, month int, day int, date date",
     "fct_product_sales": "id bigint, product_id bigint, order_id bigint, quantity int, "

@@ -31,10 +31,10 @@ from courierpay.sources.warehouse import Warehouse
 
 MONTHS = {"dm_courier_ledger": ["settlement_year", "settlement_month"]}
 BUCKET_KEYS = {"stg_couriers": "object_value", "stg_deliveries": "object_value", "dm_couriers": "courier_id",
-               "dm_deliveries": "order_id", "delivery_versions": "order_id"}
+               "dm_deliveries": "order_id", "delivery_versions": "order_id", "delivery_fields": "id"}
 # A table gets as many buckets as its rows fill when the store first writes it.
 ROWS_PER_BUCKET = 1_000_000
-SIZED_LIKE = {"delivery_versions": "dm_deliveries"}
+SIZED_LIKE = {"delivery_versions": "dm_deliveries", "delivery_fields": "stg_deliveries"}
 FEWEST_BUCKETS, MOST_BUCKETS = 16, 4096
 FILES_PER_MONTH = 16  # so that a busy month is written by several tasks
 
@@ -174,9 +174,11 @@ class Run:
         version = self.versions.get(table, Version())
         return self._take(table, replace(version, parts={**version.parts, part: self.store.write(self.name, table, df)[""]}))
 
-    def put_parts(self, table: str, df: DataFrame, touched: Iterable[str]) -> DataFrame:
+    def put_parts(self, table: str, df: DataFrame, touched: Sequence[str]) -> DataFrame:
         """Store ``df`` as the parts ``touched`` of the table; all others stay as they are."""
         before, seen = self._version(table), Observation()
+        if not touched:
+            return self._take(table, before)
         written = self.store.write(self.name, table, df.observe(seen, F.max("id").alias("top")), before.buckets)
         version = replace(before, parts={**before.parts, **dict.fromkeys(touched), **written}, top_id=max(before.top_id, seen.get["top"] or 0))
         return self._take(table, replace(version, whole=before.whole or self._all_written(table, version)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from courierpay.operators.merge import upsert
 from courierpay.plans import cycle, extract, ledger, ledger_merge, loads, staging
 from courierpay.schemas import LEDGER_KEY, LEDGER_MEASURES, WF_COURIER_EXTRACT, WF_COURIER_LOAD, WF_DELIVERY_LOAD, schema
-from courierpay.sources.store import TableStore
+from courierpay.sources.store import Run, TableStore
 from courierpay.sources.warehouse import Warehouse
 from courierpay.streaming.jobs import deliveries_to_detail
 
@@ -167,3 +167,36 @@ def test_delivery_times_are_exact_percentiles(spark, sf0001):
     least = lambda t, percent: sorted(t)[math.ceil(len(t) * percent / 100) - 1]
     got = {tuple(r[:3]): tuple(r[3:]) for r in staging.courier_delivery_times(spark, sf0001).collect()}
     assert got == {k: (len(t), least(t, 50), least(t, 90), max(t)) for k, t in times.items()}
+
+
+def test_a_text_is_parsed_by_one_load_only_and_an_older_one_does_not_win(spark, tmp_path, monkeypatch):
+    # Made-up rows: order o1 is loaded from its second text; its first and third name a courier who arrives later.
+    text = lambda order, courier, rate: str({"order_id": order, "delivery_id": f"{order}-{rate}", "courier_id": courier, "rate": rate, "tip_sum": 1})
+    day = lambda n: dt.datetime(2025, 7, n)
+    staged = [(1, text("o1", "late", 1), day(2)), (2, text("o1", "known", 2), day(3)), (3, text("o2", "late", 3), day(2))]
+    given = lambda table, values: spark.createDataFrame(values, schema(table))
+    mark = '{"last_update_ts": "2025-07-01 00:00:00.000000"}'
+    base = Warehouse(spark, {
+        "stg_deliveries": given("stg_deliveries", staged), "stg_couriers": given("stg_couriers", [(1, "{'_id': 'late', 'name': 'L'}", day(4))]),
+        "dm_couriers": given("dm_couriers", [(1, "known", "K")]), "dm_deliveries": given("dm_deliveries", []),
+        "dm_orders": given("dm_orders", [(1, "o1", 1, "CLOSED"), (2, "o2", 1, "CLOSED")]),
+        "srv_wf_settings": given("srv_wf_settings", [(key, mark, "dds") for key in [WF_COURIER_LOAD, WF_DELIVERY_LOAD]])})
+    parsed = []
+    whole = loads.typed_deliveries
+    monkeypatch.setattr(loads, "typed_deliveries", lambda stg: parsed.append(stg.count()) or whole(stg))
+    store = TableStore(spark, str(tmp_path))
+    loaded = lambda table: {r.order_id: r.delivery_id for r in table.collect()}
+
+    run = Run(store, "first", base)
+    assert loaded(loads.delivery_load(run)) == {1: "o1-2"}
+    run.commit()
+    run = Run(store, "second", base)
+    waiting = run.tables.table("pending_deliveries")
+    assert {r.id for r in waiting.collect()} == {1, 3}
+    loads.courier_load(run)
+    assert loaded(loads.delivery_load(run, retry_keys=waiting)) == {1: "o1-2", 2: "o2-3"}
+    run.commit()
+    newer = given("stg_deliveries", [*staged, (4, text("o1", "late", 4), day(5))])
+    run = Run(store, "third", base.replace(stg_deliveries=newer))
+    assert loaded(loads.delivery_load(run)) == {1: "o1-4", 2: "o2-3"}
+    assert parsed == [3, 0, 1]
