@@ -21,6 +21,7 @@ from courierpay.llm.rows import stored
 BINS = 256
 BLOCK = 1024
 SCALE = 256
+BROADCAST = 64 << 20  # bytes of query vectors that are sent to every executor
 
 
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -100,13 +101,16 @@ def _query_blocks(vectors: DataFrame, ranges: DataFrame, size: int) -> DataFrame
         gathered, "dim int, query_ids binary, querys binary, lows binary, widths binary, wanteds binary")
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = BLOCK, broadcast: int = BROADCAST) -> DataFrame:
     """The ``k`` highest integer inner products of each query with ``vectors``: query_id, rank, vec_id, score.
 
     Both inputs hold vec_id and v (see ``integer_vectors``). A query's own row is
     no candidate; vectors of another length are none either. Ties go to the
     smaller vec_id. A query with fewer candidates returns them all, one without
     any returns nothing. Rows that repeat a vec_id and vector are one vector.
+
+    Queries of up to ``broadcast`` bytes go to every executor. More are dealt, with
+    the vectors, into lanes: each lane holds all queries and a share of the vectors.
     """
     spark = vectors.sparkSession
     vectors, queries = vectors.distinct(), stored(queries.distinct(), "search-queries")
@@ -120,10 +124,17 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block: int = BLOCK
     state = queries.select("vec_id", F.lit(float(-bound)).alias("low"), F.lit(float(width)).alias("width"),
                            F.lit(float(k)).alias("wanted"))
 
+    lanes = spark.sparkContext.defaultParallelism
+    few = (queries.agg(F.sum(F.size("v") * F.lit(8))).first()[0] or 0) <= broadcast
+
     def pairs(state: DataFrame) -> DataFrame:
-        # Blocks of the query set against blocks of all vectors: dealt over the cluster by pair.
+        # Blocks of the query set against blocks of all vectors.
         asked = stored(_query_blocks(queries, state, block), "search-query-blocks")
-        return asked.join(candidates.repartition(spark.sparkContext.defaultParallelism), "dim")
+        if few:
+            return candidates.repartition(lanes).join(F.broadcast(asked), "dim")
+        lane = F.pmod(F.xxhash64("other_ids"), F.lit(lanes))
+        return (asked.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+                .join(candidates.withColumn("lane", lane).hint("shuffle_merge"), ["dim", "lane"]))
 
     while True:
         # The bin that holds the wanted-th highest score; the lowest one where there are fewer scores.

@@ -187,11 +187,13 @@ def test_vector_search_against_all_scores(spark):
     rows = [(i, rng.integers(-3, 4, 4).astype(float).tolist()) for i in range(300)]  # many ties
     rows += [(300, None), (301, [1.0, None, 0.0, 0.0]), (302, [1.0, float("nan"), 0.0, 0.0]), (303, [1.0, 2.0]), (304, []), rows[0]]
     vectors = topk_search.integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 1)
-    found = topk_search.top_k(vectors, vectors.where("vec_id % 10 = 0"), 5, block=64).collect()
+    queries = vectors.where("vec_id % 10 = 0")
+    found = topk_search.top_k(vectors, queries, 5, block=64).collect()
     ids, m = np.arange(300), np.array([r[1] for r in rows[:300]])
     expected = [(q, n + 1, v, int(-s)) for q in range(0, 300, 10)
                 for n, (s, v) in enumerate(sorted((-float(m[q] @ m[i]), i) for i in ids if i != q)[:5])]
     assert sorted(map(tuple, found)) == expected
+    assert sorted(map(tuple, topk_search.top_k(vectors, queries, 5, block=64, broadcast=0).collect())) == expected
 
 
 def test_empty_tables_give_empty_results(spark, odd_rows, vocabulary):
