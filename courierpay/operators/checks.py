@@ -35,9 +35,17 @@ def nulls(df: DataFrame, table: str, id_col: str = "id") -> DataFrame:
     return flagged(df, id_col, flags, table).drop("value")
 
 
+# Rows whose keys one task compares.
+ROWS_PER_TASK = 250_000
+
+
 def duplicates(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    """Key values held by two or more rows (rows with a NULL key column are skipped)."""
-    present = df.where(_all_present(keys))
+    """Key values held by two or more rows (rows with a NULL key column are skipped).
+
+    Nearly all keys differ, so a task holds about as many as it has rows; the rows
+    are dealt over as many tasks as their number needs.
+    """
+    present = df.where(_all_present(keys)).repartition(df.count() // ROWS_PER_TASK + 1, *keys)
     return (present.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
             .where(F.col("rows") > 1)
             .select(F.lit(table).alias("table_name"),

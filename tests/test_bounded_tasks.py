@@ -3,9 +3,20 @@
 from pyspark.sql import functions as F
 
 from courierpay.functions.payload import feed_records
+from courierpay.operators import checks
 
 
 def test_pages_are_read_a_few_at_a_time(spark):
     # Made up: one task with 3,000 pages, of which the last is broken. Its first records come before that one is read.
     pages = spark.range(0, 3000, numPartitions=1).select(F.when(F.col("id") < 2999, F.format_string('[{"_id": "c%d"}]', "id")).otherwise("{}").alias("body"))
     assert pages.select(F.explode(feed_records("body"))).first()[0] == "{'_id': 'c0'}"
+
+
+def test_key_check_takes_more_tasks_for_more_rows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(checks, "ROWS_PER_TASK", 3)
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("A", 1), ("a", None), ("a", None), (None, 1), ("b", 2), ("b", 2), ("b", 2), ("b", 3)], "k string, n int")
+    found = checks.duplicates(rows, "t", ["k", "n"])
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and ", 4), REPARTITION_BY_NUM" in plan
+    assert sorted(map(tuple, found.collect())) == [("t", "k,n", "a|1", 2), ("t", "k,n", "b|2", 3)]
