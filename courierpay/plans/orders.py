@@ -55,15 +55,21 @@ def top_products(spark: SparkSession, source: str) -> DataFrame:
                     .cast("decimal(5,4)").alias("share")))
 
 
+# Sales lines that one task pairs with those of the same order.
+LINES_PER_TASK = 250_000
+
+
 def products_bought_together(spark: SparkSession, source: str) -> DataFrame:
     """Every pair of products that shares a closed order, and how much more often than chance it does.
 
-    Orders are paired with themselves by a join, so that a very long order can be
-    split over tasks, and pairs are counted before they are moved.
+    Orders are dealt over as many tasks as their lines need and paired with
+    themselves by a join; pairs are counted before they are moved.
     """
     wh = Warehouse.at(spark, source)
     closed = wh.table("dm_orders", "id", "order_status").where(F.col("order_status") == CLOSED).select(F.col("id").alias("order_id"))
-    held = wh.table("fct_product_sales", "order_id", "product_id").join(closed, "order_id", "left_semi").distinct()
+    lines = wh.table("fct_product_sales", "order_id", "product_id")
+    dealt = lines.repartition(lines.count() // LINES_PER_TASK + 1, "order_id")
+    held = dealt.join(closed, "order_id", "left_semi").distinct()
     pairs = (held.withColumnRenamed("product_id", "product_a").join(held.withColumnRenamed("product_id", "product_b"), "order_id")
              .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
     counts = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
